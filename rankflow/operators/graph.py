@@ -142,3 +142,43 @@ def initial_state(edges: DataFrame, sink_id: int = 0) -> DataFrame:
                 F.coalesce("neighbors", F.array(F.lit(sink_id).cast("bigint"))).alias("neighbors"),
                 (F.lit(1.0) / F.col("n")).alias("rank"),
             ))
+
+
+def drop_sink(df: DataFrame, sink_id: int | None, column: str = "id") -> DataFrame:
+    """Rows of ``df`` whose ``column`` is not the sink."""
+    return df.where(~is_sink(F.col(column), sink_id))
+
+
+def init_ranks(vertices: DataFrame, n: int) -> DataFrame:
+    """Give every row of ``vertices`` the uniform rank ``1 / n``."""
+    return vertices.withColumn("rank", F.lit(1.0 / n))
+
+
+def edge_contributions(edges: DataFrame, ranks: DataFrame, split: bool = True) -> DataFrame:
+    """``id, contrib``: each edge re-keyed by its target with its source's rank.
+
+    With ``split`` the rank is divided by the source's out-degree (repeats
+    counted); without, the whole rank travels along every edge.
+    """
+    sent = ranks.select(F.col("id").alias("src"), "rank")
+    if split:
+        degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
+        sent = sent.join(degree, "src").select("src", (F.col("rank") / F.col("out_degree")).alias("rank"))
+    return edges.join(sent, "src").select(F.col("dst").alias("id"), F.col("rank").alias("contrib"))
+
+
+def with_sink_row(ranks: DataFrame, sink_id: int = 0) -> DataFrame:
+    """Ranks without any sink row, plus the sink with rank 0."""
+    sink = ranks.sparkSession.createDataFrame([(sink_id, 0.0)], "id BIGINT, rank DOUBLE")
+    return drop_sink(ranks.select("id", "rank"), sink_id).unionByName(sink)
+
+
+def filter_vertices(ranks: DataFrame, max_id: int = 100) -> DataFrame:
+    """Ranks of the vertices with ``id <= max_id``: a cut by id, never a top-k."""
+    return ranks.where(F.col("id") <= max_id)
+
+
+def total_rank(ranks: DataFrame) -> DataFrame:
+    """One row ``label, total``: the labelled sum of all ranks (nulls as 0)."""
+    from rankflow.sources.rank_text import total_frame
+    return total_frame(ranks)

@@ -183,10 +183,11 @@ def prepare_graph(
              .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult")))
     local_edges = write_bucketed(local, f"{work_dir}/graph/local_edges", "src", buckets, "local_edges")
     hot_sources = hot_ids.count()
-    hot = (linked.join(F.broadcast(hot_ids), linked.src == hot_ids.hot_id, "left_semi")
-           .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult")))
-    hot.write.mode("error").parquet(f"{work_dir}/graph/hot_edges")
-    hot_edges = spark.read.parquet(f"{work_dir}/graph/hot_edges")
+    if hot_sources > 0:
+        hot = (linked.join(F.broadcast(hot_ids), linked.src == hot_ids.hot_id, "left_semi")
+               .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult")))
+        hot.write.mode("error").parquet(f"{work_dir}/graph/hot_edges")
+    hot_edges = _hot_edges(spark, work_dir, hot_sources)
 
     write_small_text(spark, manifest_path, json.dumps({
         "n": n, "links": links, "dangle_sum": dangle_sum, "hot_threshold": hot_threshold,
@@ -195,13 +196,19 @@ def prepare_graph(
                      hot_threshold, hot_sources, buckets, work_dir)
 
 
+def _hot_edges(spark: SparkSession, work_dir: str, hot_sources: int) -> DataFrame:
+    if hot_sources == 0:
+        return spark.createDataFrame([], EDGE_DDL)
+    return spark.read.parquet(f"{work_dir}/graph/hot_edges")
+
+
 def _reopen_graph(spark: SparkSession, work_dir: str) -> RankGraph:
     m = json.loads(read_small_texts(spark, f"{work_dir}/graph")["manifest.json"])
     buckets = int(m["buckets"])
     vertices = open_bucketed(spark, f"{work_dir}/graph/vertices", VERTEX_DDL, "id", buckets, "vertices")
     local_edges = open_bucketed(spark, f"{work_dir}/graph/local_edges", EDGE_DDL, "src", buckets,
                                 "local_edges")
-    hot_edges = spark.read.parquet(f"{work_dir}/graph/hot_edges")
+    hot_edges = _hot_edges(spark, work_dir, int(m["hot_sources"]))
     return RankGraph(vertices, local_edges, hot_edges, int(m["n"]), int(m["links"]),
                      float(m["dangle_sum"]), int(m["hot_threshold"]), int(m["hot_sources"]),
                      buckets, work_dir)
@@ -227,7 +234,9 @@ def rank_round(graph: RankGraph, ranks: DataFrame, mass: float, variant: Variant
     n = graph.n
     per_link = F.when(F.col("out_degree") > 0, F.col("rank") / F.col("out_degree"))
 
-    sending = ranks.select("id", per_link.alias("w"))
+    # Hash joins: the rank side of each bucket is hashed and the edges stream
+    # past it, so neither side is sorted (bucketed scans carry no sort order).
+    sending = ranks.select("id", per_link.alias("w")).hint("shuffle_hash")
     e = graph.local_edges
     flows = e.join(sending, e.src == sending.id).select("dst", (F.col("w") * F.col("mult")).alias("c"))
     if graph.hot_sources > 0:
@@ -237,7 +246,7 @@ def rank_round(graph: RankGraph, ranks: DataFrame, mass: float, variant: Variant
         hot_flows = (h.join(F.broadcast(hot_w), h.src == hot_w.hot_id)
                      .select("dst", (F.col("hot_w") * F.col("mult")).alias("c")))
         flows = flows.unionByName(hot_flows)
-    inflow = flows.groupBy("dst").agg(F.sum("c").alias("inflow"))
+    inflow = flows.groupBy("dst").agg(F.sum("c").alias("inflow")).hint("shuffle_hash")
 
     base = F.lit((1.0 - d) / n) + F.lit(d) * F.coalesce(F.col("inflow"), F.lit(0.0))
     if not variant.teleport_all:

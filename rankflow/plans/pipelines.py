@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankflow.operators.generate import chain_edges
-from rankflow.operators.graph import initial_state
-from rankflow.operators.ranking import LOSSY, STANDARD, rank_edges
+from rankflow.operators.generate import chain_edges, chain_graph
+from rankflow.operators.graph import filter_vertices, initial_state, with_sink_row
+from rankflow.operators.ranking import LOSSY, STANDARD, UNDAMPED, rank_edges
 from rankflow.plans.state_jobs import run_rounds_with_state
 from rankflow.session import default_partitions, new_work_dir, write_bucketed
 from rankflow.sources.edge_text import ingest_edge_lines, write_edge_text
@@ -131,3 +131,12 @@ def edge_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Quarantined landed edge lines with the reason."""
     out_dir = out_dir or new_work_dir(spark, "edge-rejects")
     return ingest_edge_lines(edge_lines(spark, data_dir), out_dir)[1]
+
+
+def chain_ranks(spark: SparkSession, k: int, out_dir: str | None = None, max_id: int = 100) -> DataFrame:
+    """The undamped ranking program: chain graph of k, ten undamped rounds with 0 as the
+    sink, the sink row added with rank 0, ids up to ``max_id`` written as ``(id,rank)`` lines."""
+    out_dir = out_dir or new_work_dir(spark, "chain-ranks")
+    result = rank_edges(chain_graph(spark, k), ROUNDS, UNDAMPED, sink_id=SINK, work_dir=f"{out_dir}/run")
+    write_rank_text(filter_vertices(with_sink_row(result.ranks, SINK), max_id), f"{out_dir}/ranks")
+    return read_rank_text(spark, f"{out_dir}/ranks")

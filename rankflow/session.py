@@ -42,7 +42,7 @@ def _table_name(label: str) -> str:
 
 
 def write_bucketed(df: DataFrame, path: str, key: str, num_buckets: int, label: str) -> DataFrame:
-    """Write ``df`` as a parquet table bucketed and sorted by ``key``; return it.
+    """Write ``df`` as a parquet table bucketed by ``key``; return it.
 
     Two bucketed tables with the same bucket count join on their keys without
     any shuffle, which is what keeps the per-round ranking join local. The
@@ -52,7 +52,7 @@ def write_bucketed(df: DataFrame, path: str, key: str, num_buckets: int, label:
     spark = df.sparkSession
     name = _table_name(label)
     (df.write.mode("error").format("parquet")
-       .bucketBy(num_buckets, key).sortBy(key)
+       .bucketBy(num_buckets, key)
        .option("path", path).saveAsTable(name))
     return spark.table(name)
 
@@ -64,7 +64,7 @@ def open_bucketed(spark: SparkSession, path: str, schema_ddl: str, key: str,
     escaped = path.replace("'", "\\'")
     spark.sql(
         f"CREATE TABLE {name} ({schema_ddl}) USING parquet "
-        f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {num_buckets} BUCKETS "
+        f"CLUSTERED BY ({key}) INTO {num_buckets} BUCKETS "
         f"LOCATION '{escaped}'"
     )
     return spark.table(name)
