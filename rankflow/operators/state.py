@@ -21,8 +21,14 @@ SINK = 0
 
 
 def distinct_state(state: DataFrame) -> DataFrame:
-    """Rows of ``state`` with verbatim copies removed (combined map-side)."""
-    return state.select("id", "neighbors", "rank").distinct()
+    """Rows of ``state`` with verbatim copies removed.
+
+    Saved state holds one row per vertex plus verbatim copies left by retried
+    writers, so rows with the same id are copies and keeping one per id removes
+    them. Deduplicating on the id (combined map-side) leaves the rows
+    hash-partitioned by id, which the joins on id that follow reuse.
+    """
+    return state.select("id", "neighbors", "rank").dropDuplicates(["id"])
 
 
 def _clean(state: DataFrame) -> DataFrame:

@@ -19,27 +19,49 @@ from pyspark.sql import functions as F
 
 from rankflow.operators.graph import graph_profile
 from rankflow.operators.ranking import STANDARD, rank_edges
+from rankflow.session import default_partitions
 from rankflow.sources.tables import read_table
 
 # Order lines of at most this quantity take part in the parts graph.
 LOW_QUANTITY = 10
 
 
-def parts_graph(lineitem: DataFrame, max_quantity: float = LOW_QUANTITY) -> DataFrame:
+def parts_graph(lineitem: DataFrame, max_quantity: float = LOW_QUANTITY,
+                partitions: int | None = None) -> DataFrame:
     """Edges ``src, dst`` from each low-quantity order line to the next one in its order.
 
-    The "next line" is a ``lead`` over a window per order; an order's lines are
-    sorted (and spill to disk if needed) inside one task.
+    The lines are range-partitioned by ``(order, line number, part)``, so an
+    order with very many lines is split over several tasks instead of one.
+    Within a partition each line links to the next line of its order; where an
+    order continues into the next non-empty partition, the partition's last
+    line links to that partition's first line. The boundary table has one row
+    per partition, so its single-partition window is bounded by the partition
+    count.
     """
-    lines = (lineitem.select("l_orderkey", "l_linenumber", "l_partkey", "l_quantity")
+    spark = lineitem.sparkSession
+    partitions = partitions or default_partitions(spark)
+    keys = ["l_orderkey", "l_linenumber", "l_partkey"]
+    lines = (lineitem.select(*keys, "l_quantity")
              .where((F.col("l_quantity") <= max_quantity)
                     & F.col("l_orderkey").isNotNull()
                     & F.col("l_partkey").isNotNull()
-                    & F.col("l_linenumber").isNotNull()))
-    by_order = Window.partitionBy("l_orderkey").orderBy("l_linenumber", "l_partkey")
+                    & F.col("l_linenumber").isNotNull())
+             .select(*keys))
+    ranged = lines.repartitionByRange(partitions, *keys).withColumn("pid", F.spark_partition_id())
     part = (F.col("l_partkey") + 1).cast("bigint")
-    return (lines.select(part.alias("src"), F.lead(part).over(by_order).alias("dst"))
-            .where(F.col("dst").isNotNull()))
+
+    within = Window.partitionBy("pid", "l_orderkey").orderBy("l_linenumber", "l_partkey")
+    inner = (ranged.select(part.alias("src"), F.lead(part).over(within).alias("dst"))
+             .where(F.col("dst").isNotNull()))
+
+    line = F.struct(*keys)
+    ends = ranged.groupBy("pid").agg(F.min(line).alias("first"), F.max(line).alias("last"))
+    following = Window.orderBy("pid")
+    bridges = (ends.select("last", F.lead("first").over(following).alias("next"))
+               .where(F.col("next.l_orderkey") == F.col("last.l_orderkey"))
+               .select((F.col("last.l_partkey") + 1).cast("bigint").alias("src"),
+                       (F.col("next.l_partkey") + 1).cast("bigint").alias("dst")))
+    return inner.unionByName(bridges)
 
 
 def trade_graph(orders: DataFrame, lineitem: DataFrame) -> DataFrame:

@@ -134,3 +134,15 @@ def test_round_plan_has_one_exchange(spark):
     plan = rank_round(g, ranks, 0.0, STANDARD)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_source_with_a_third_of_the_links_is_hot(spark):
+    # Source 1 holds 300 of 900 links; with 8 buckets the default threshold is 113.
+    pairs = [(1, 100 + i % 50) for i in range(300)] + [(2 + i % 150, 100 + (i * 7) % 60) for i in range(600)]
+    e = edges_df(spark, pairs)
+    g = prepare_graph(e, buckets=8)
+    assert g.hot_sources == 1 and g.hot_threshold == 113
+    hot = {r["id"]: r["rank"] for r in iterate(g, 10, STANDARD).ranks.collect()}
+    plain = ranks_of(rank_edges(e, 10, STANDARD, buckets=8, hot_threshold=10 ** 9))
+    assert hot == pytest.approx(plain, rel=1e-12)
+    assert sum(hot.values()) == pytest.approx(1.0, abs=1e-12)
