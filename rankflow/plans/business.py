@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rankflow.operators.graph import graph_profile
 from rankflow.operators.ranking import STANDARD, rank_edges
-from rankflow.session import default_partitions
+from rankflow.session import default_partitions, new_work_dir
 from rankflow.sources.tables import read_table
 
 # Order lines of at most this quantity take part in the parts graph.
@@ -76,16 +76,24 @@ def trade_graph(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
             .distinct())
 
 
+def _rank_derived(edges: DataFrame, rounds: int, label: str) -> DataFrame:
+    # A derived edge list is written once, so preparing the ranking (which
+    # reads its edges twice) does not derive it twice.
+    spark = edges.sparkSession
+    work_dir = new_work_dir(spark, label)
+    edges.write.mode("error").parquet(f"{work_dir}/edges")
+    return rank_edges(spark.read.parquet(f"{work_dir}/edges"), rounds, STANDARD, work_dir=f"{work_dir}/run").ranks
+
+
 def parts_graph_ranks(spark: SparkSession, data_dir: str, rounds: int = 10) -> DataFrame:
     """Standard ranks ``id, rank`` of the parts graph (id = part key + 1)."""
-    edges = parts_graph(read_table(spark, data_dir, "lineitem"))
-    return rank_edges(edges, rounds, STANDARD).ranks
+    return _rank_derived(parts_graph(read_table(spark, data_dir, "lineitem")), rounds, "parts-ranks")
 
 
 def trade_graph_ranks(spark: SparkSession, data_dir: str, rounds: int = 10) -> DataFrame:
     """Standard ranks ``id, rank`` of the customer-to-supplier trade graph."""
     edges = trade_graph(read_table(spark, data_dir, "orders"), read_table(spark, data_dir, "lineitem"))
-    return rank_edges(edges, rounds, STANDARD).ranks
+    return _rank_derived(edges, rounds, "trade-ranks")
 
 
 def parts_graph_profile(spark: SparkSession, data_dir: str) -> DataFrame:

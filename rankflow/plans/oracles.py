@@ -214,7 +214,8 @@ FROM c"""
 EDGE_LINES_VALID = f"SELECT file_name, line_no, src, dst FROM ({EDGE_LINES_CLASSIFIED}) WHERE reason IS NULL"
 # What the streaming ingest holds once every line has landed.
 STREAM_INGEST_RESULT = f"""
-SELECT file_name, line_no, src, dst, first_landed_at FROM ({EDGE_LINES_CLASSIFIED}) WHERE reason IS NULL"""
+SELECT file_name, line_no, src, dst, first_landed_at::TIMESTAMP AS first_landed_at
+FROM ({EDGE_LINES_CLASSIFIED}) WHERE reason IS NULL"""
 EDGE_LINES_REJECTED = f"""
 SELECT file_name, line_no, line, reason FROM ({EDGE_LINES_CLASSIFIED}) WHERE reason IS NOT NULL"""
 LANDED_EDGES = f"SELECT src, dst FROM ({EDGE_LINES_VALID})"
