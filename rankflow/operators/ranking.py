@@ -167,10 +167,12 @@ def prepare_graph(
             F.count(F.lit(1)).alias("n"),
             F.coalesce(F.sum("link_degree"), F.lit(0)).cast("bigint").alias("links"),
             F.coalesce(F.sum("dangle_frac"), F.lit(0.0)).alias("dangle_sum"),
+            F.coalesce(F.max("link_degree"), F.lit(0)).cast("bigint").alias("max_links"),
         ),
         f"{work_dir}/graph/vertices", "id", buckets, "vertices")
     m = obs.get
     n, links, dangle_sum = int(m["n"]), int(m["links"]), float(m["dangle_sum"])
+    max_links = int(m["max_links"])
     if hot_threshold is None:
         hot_threshold = max(1, math.ceil(links / buckets))
 
@@ -182,7 +184,7 @@ def prepare_graph(
              .repartition(buckets, "src")
              .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult")))
     local_edges = write_bucketed(local, f"{work_dir}/graph/local_edges", "src", buckets, "local_edges")
-    hot_sources = hot_ids.count()
+    hot_sources = hot_ids.count() if max_links > hot_threshold else 0
     if hot_sources > 0:
         hot = (linked.join(F.broadcast(hot_ids), linked.src == hot_ids.hot_id, "left_semi")
                .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult")))
@@ -231,7 +233,7 @@ def rank_round(graph: RankGraph, ranks: DataFrame, mass: float, variant: Variant
     ``mass`` is the dangling mass of ``ranks``.
     """
     d = variant.damping
-    n = graph.n
+    n = max(graph.n, 1)  # an empty graph has no rows to update
     per_link = F.when(F.col("out_degree") > 0, F.col("rank") / F.col("out_degree"))
 
     # Hash joins: the rank side of each bucket is hashed and the edges stream

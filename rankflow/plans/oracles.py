@@ -288,6 +288,9 @@ SELECT spec_file, line_no, i AS src, CASE WHEN i % k = 0 THEN 0 ELSE i + 1 END A
 FROM ({SPEC_LINES_VALID}) s, range(1, k * k + 1) r(i)"""
 
 SPEC_LOSSY_TOTAL = _total(f"SELECT src, dst FROM ({SPEC_CHAIN_EDGES})", LOSSY_UPDATE, 0.85)
+SPEC_UNDAMPED_RANKS_UP_TO_100 = _ranking(f"SELECT src, dst FROM ({SPEC_CHAIN_EDGES})", UNDAMPED_UPDATE, 1.0) + """
+SELECT id, rank FROM pr WHERE it = 10 AND id <= 100
+UNION ALL SELECT 0::BIGINT AS id, 0.0::DOUBLE AS rank"""
 
 # Job -> (function of (spark, data_dir), SQL stating its result).
 ORACLES: dict[str, tuple[Callable[[SparkSession, str], DataFrame], str]] = {
@@ -327,6 +330,7 @@ ORACLES: dict[str, tuple[Callable[[SparkSession, str], DataFrame], str]] = {
     "rank_id_filter": (state_jobs.rank_id_filter, STATE_RANKS_UP_TO_100),
     "lossy_specs_total": (pipelines.lossy_specs_total, SPEC_LOSSY_TOTAL),
     "specs_to_edge_files": (pipelines.specs_to_edge_files, SPEC_CHAIN_EDGES),
+    "undamped_specs_ranks": (pipelines.undamped_specs_ranks, SPEC_UNDAMPED_RANKS_UP_TO_100),
     "edge_files_to_state": (pipelines.edge_files_to_state, LANDED_INITIAL_STATE),
     "lossy_state_round": (state_jobs.lossy_state_round, STATE_LINES_LOSSY_ROUND),
     "state_total_line": (state_jobs.state_total_line, STATE_LINES_TOTAL),

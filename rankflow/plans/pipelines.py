@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from rankflow.operators.generate import chain_edges, chain_graph
 from rankflow.operators.graph import filter_vertices, initial_state, with_sink_row
-from rankflow.operators.ranking import LOSSY, STANDARD, UNDAMPED, rank_edges
+from rankflow.operators.ranking import LOSSY, STANDARD, UNDAMPED, iterate, prepare_graph, rank_edges
 from rankflow.plans.state_jobs import run_rounds_with_state
 from rankflow.session import default_partitions, new_work_dir, write_bucketed
-from rankflow.sources.edge_text import ingest_edge_lines, write_edge_text
+from rankflow.sources.edge_text import ingest_edge_lines, read_edge_text, write_edge_text
 from rankflow.sources.rank_text import read_rank_text, read_total_text, total_frame, write_rank_text, write_total_text
 from rankflow.sources.spec_text import parse_spec_lines
 from rankflow.sources.state_text import read_state_text, state_line_text, write_state_text
@@ -76,7 +76,8 @@ def lossy_specs_total(spark: SparkSession, data_dir: str, out_dir: str | None =
     is usable.
     """
     out_dir = out_dir or new_work_dir(spark, "specs-lossy")
-    edges = generate_edge_files(spec_lines(spark, data_dir), out_dir).select("src", "dst")
+    generate_edge_files(spec_lines(spark, data_dir), out_dir)
+    edges = read_edge_text(spark, f"{out_dir}/edges")
     buckets = default_partitions(spark)
     lists = write_bucketed(initial_state(edges, SINK).select("id", "neighbors").repartition(buckets, "id"),
                            f"{out_dir}/lists", "id", buckets, "lists")
@@ -85,10 +86,10 @@ def lossy_specs_total(spark: SparkSession, data_dir: str, out_dir: str | None =
         state_line_text(lists.join(ranks.select("id", "rank"), "id")) \
             .write.mode("error").text(f"{out_dir}/state/round-{i:02d}")
 
-    result = rank_edges(edges, ROUNDS, LOSSY, sink_id=SINK, work_dir=f"{out_dir}/run", buckets=buckets,
-                        on_round=write_round)
-    if not result.trace and result.ranks.isEmpty():
+    graph = prepare_graph(edges, sink_id=SINK, work_dir=f"{out_dir}/run", buckets=buckets)
+    if graph.n == 0:
         raise ValueError("no usable spec line")
+    result = iterate(graph, ROUNDS, LOSSY, on_round=write_round)
     write_total_text(total_frame(result.ranks), f"{out_dir}/total")
     return read_total_text(spark, f"{out_dir}/total")
 
@@ -140,3 +141,17 @@ def chain_ranks(spark: SparkSession, k: int, out_dir: str | None = None, max_id:
     result = rank_edges(chain_graph(spark, k), ROUNDS, UNDAMPED, sink_id=SINK, work_dir=f"{out_dir}/run")
     write_rank_text(filter_vertices(with_sink_row(result.ranks, SINK), max_id), f"{out_dir}/ranks")
     return read_rank_text(spark, f"{out_dir}/ranks")
+
+
+def undamped_specs_ranks(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         max_id: int = 100) -> DataFrame:
+    """The undamped ranking program on the spec lines: chain graphs of every usable
+    line (every edge counts, N = largest k squared), ten undamped rounds with 0
+    as the sink, the sink row added with rank 0, and ids up to ``max_id``
+    written as ``(id,rank)`` lines and read back."""
+    out_dir = out_dir or new_work_dir(spark, "specs-undamped")
+    generate_edge_files(spec_lines(spark, data_dir), out_dir)
+    edges = read_edge_text(spark, f"{out_dir}/edges")
+    result = rank_edges(edges, ROUNDS, UNDAMPED, sink_id=SINK, work_dir=f"{out_dir}/run")
+    write_rank_text(filter_vertices(with_sink_row(result.ranks, SINK), max_id), f"{out_dir}/ranks")
+    return read_rank_text(spark, f"{out_dir}/ranks")

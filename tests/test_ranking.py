@@ -146,3 +146,9 @@ def test_source_with_a_third_of_the_links_is_hot(spark):
     plain = ranks_of(rank_edges(e, 10, STANDARD, buckets=8, hot_threshold=10 ** 9))
     assert hot == pytest.approx(plain, rel=1e-12)
     assert sum(hot.values()) == pytest.approx(1.0, abs=1e-12)
+
+
+def test_empty_graph_gives_no_ranks(spark):
+    result = rank_edges(edges_df(spark, []), 3, STANDARD)
+    assert result.ranks.count() == 0
+    assert [t for _, t in result.trace] == [0.0, 0.0, 0.0]

@@ -99,3 +99,13 @@ def test_text_round_trips_are_exact(spark):
     assert [r["label"] for r in total] == ["final PR"]
     assert total[0]["total"] == sum(x for x in [4.3102004e-6, 0.1, 1 / 3, 0.0, 1e-300]) or \
         abs(total[0]["total"] - (4.3102004e-6 + 0.1 + 1 / 3)) < 1e-15
+
+
+def test_spec_job_fails_without_a_usable_line(spark, tmp_path):
+    import pytest
+    from rankflow.plans import pipelines
+    bad = spark.createDataFrame([("s", 1, "0"), ("s", 2, "x")], "spec_file STRING, line_no BIGINT, line STRING")
+    data_dir = str(tmp_path)
+    bad.write.parquet(f"{data_dir}/graph_specs.parquet")
+    with pytest.raises(ValueError):
+        pipelines.lossy_specs_total(spark, data_dir)
