@@ -19,7 +19,7 @@ from rankflow.operators.graph import filter_vertices, initial_state, with_sink_r
 from rankflow.operators.ranking import LOSSY, STANDARD, UNDAMPED, iterate, prepare_graph, rank_edges
 from rankflow.plans.state_jobs import run_rounds_with_state
 from rankflow.session import default_partitions, new_work_dir, write_bucketed
-from rankflow.sources.edge_text import ingest_edge_lines, read_edge_text, write_edge_text
+from rankflow.sources.edge_text import ingest_edge_lines, write_edge_text
 from rankflow.sources.rank_text import read_rank_text, read_total_text, total_frame, write_rank_text, write_total_text
 from rankflow.sources.spec_text import parse_spec_lines
 from rankflow.sources.state_text import read_state_text, state_line_text, write_state_text
@@ -76,8 +76,8 @@ def lossy_specs_total(spark: SparkSession, data_dir: str, out_dir: str | None =
     is usable.
     """
     out_dir = out_dir or new_work_dir(spark, "specs-lossy")
-    generate_edge_files(spec_lines(spark, data_dir), out_dir)
-    edges = read_edge_text(spark, f"{out_dir}/edges")
+    # Regenerating the chains is cheaper than parsing the written lines back.
+    edges = generate_edge_files(spec_lines(spark, data_dir), out_dir).select("src", "dst")
     buckets = default_partitions(spark)
     lists = write_bucketed(initial_state(edges, SINK).select("id", "neighbors").repartition(buckets, "id"),
                            f"{out_dir}/lists", "id", buckets, "lists")
@@ -150,8 +150,7 @@ def undamped_specs_ranks(spark: SparkSession, data_dir: str, out_dir: str | None
     as the sink, the sink row added with rank 0, and ids up to ``max_id``
     written as ``(id,rank)`` lines and read back."""
     out_dir = out_dir or new_work_dir(spark, "specs-undamped")
-    generate_edge_files(spec_lines(spark, data_dir), out_dir)
-    edges = read_edge_text(spark, f"{out_dir}/edges")
+    edges = generate_edge_files(spec_lines(spark, data_dir), out_dir).select("src", "dst")
     result = rank_edges(edges, ROUNDS, UNDAMPED, sink_id=SINK, work_dir=f"{out_dir}/run")
     write_rank_text(filter_vertices(with_sink_row(result.ranks, SINK), max_id), f"{out_dir}/ranks")
     return read_rank_text(spark, f"{out_dir}/ranks")
