@@ -40,6 +40,7 @@ from __future__ import annotations
 
 import json
 import math
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -139,6 +140,9 @@ def prepare_graph(
     manifest_path = f"{work_dir}/graph/manifest.json"
     if path_exists(spark, manifest_path):
         return _reopen_graph(spark, work_dir)
+    # A fresh folder per attempt: an attempt that stopped half-way is never
+    # overwritten, and the manifest written last names the finished one.
+    graph_dir = f"{work_dir}/graph/attempt-{uuid.uuid4().hex[:12]}"
 
     e = edges.select(F.col("src").cast("bigint").alias("src"), F.col("dst").cast("bigint").alias("dst"))
     e = e.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & ~is_sink(F.col("src"), sink_id))
@@ -169,7 +173,7 @@ def prepare_graph(
             F.coalesce(F.sum("dangle_frac"), F.lit(0.0)).alias("dangle_sum"),
             F.coalesce(F.max("link_degree"), F.lit(0)).cast("bigint").alias("max_links"),
         ),
-        f"{work_dir}/graph/vertices", "id", buckets, "vertices")
+        f"{graph_dir}/vertices", "id", buckets, "vertices")
     m = obs.get
     n, links, dangle_sum = int(m["n"]), int(m["links"]), float(m["dangle_sum"])
     max_links = int(m["max_links"])
@@ -183,34 +187,35 @@ def prepare_graph(
     local = (linked.join(F.broadcast(hot_ids), linked.src == hot_ids.hot_id, "left_anti")
              .repartition(buckets, "src")
              .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult")))
-    local_edges = write_bucketed(local, f"{work_dir}/graph/local_edges", "src", buckets, "local_edges")
+    local_edges = write_bucketed(local, f"{graph_dir}/local_edges", "src", buckets, "local_edges")
     hot_sources = hot_ids.count() if max_links > hot_threshold else 0
     if hot_sources > 0:
         hot = (linked.join(F.broadcast(hot_ids), linked.src == hot_ids.hot_id, "left_semi")
                .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult")))
-        hot.write.mode("error").parquet(f"{work_dir}/graph/hot_edges")
-    hot_edges = _hot_edges(spark, work_dir, hot_sources)
+        hot.write.mode("error").parquet(f"{graph_dir}/hot_edges")
+    hot_edges = _hot_edges(spark, graph_dir, hot_sources)
 
     write_small_text(spark, manifest_path, json.dumps({
         "n": n, "links": links, "dangle_sum": dangle_sum, "hot_threshold": hot_threshold,
-        "hot_sources": hot_sources, "buckets": buckets}))
+        "hot_sources": hot_sources, "buckets": buckets, "dir": graph_dir}))
     return RankGraph(vertices, local_edges, hot_edges, n, links, dangle_sum,
                      hot_threshold, hot_sources, buckets, work_dir)
 
 
-def _hot_edges(spark: SparkSession, work_dir: str, hot_sources: int) -> DataFrame:
+def _hot_edges(spark: SparkSession, graph_dir: str, hot_sources: int) -> DataFrame:
     if hot_sources == 0:
         return spark.createDataFrame([], EDGE_DDL)
-    return spark.read.parquet(f"{work_dir}/graph/hot_edges")
+    return spark.read.parquet(f"{graph_dir}/hot_edges")
 
 
 def _reopen_graph(spark: SparkSession, work_dir: str) -> RankGraph:
     m = json.loads(read_small_texts(spark, f"{work_dir}/graph")["manifest.json"])
     buckets = int(m["buckets"])
-    vertices = open_bucketed(spark, f"{work_dir}/graph/vertices", VERTEX_DDL, "id", buckets, "vertices")
-    local_edges = open_bucketed(spark, f"{work_dir}/graph/local_edges", EDGE_DDL, "src", buckets,
+    graph_dir = m["dir"]
+    vertices = open_bucketed(spark, f"{graph_dir}/vertices", VERTEX_DDL, "id", buckets, "vertices")
+    local_edges = open_bucketed(spark, f"{graph_dir}/local_edges", EDGE_DDL, "src", buckets,
                                 "local_edges")
-    hot_edges = _hot_edges(spark, work_dir, int(m["hot_sources"]))
+    hot_edges = _hot_edges(spark, graph_dir, int(m["hot_sources"]))
     return RankGraph(vertices, local_edges, hot_edges, int(m["n"]), int(m["links"]),
                      float(m["dangle_sum"]), int(m["hot_threshold"]), int(m["hot_sources"]),
                      buckets, work_dir)
@@ -295,7 +300,7 @@ def iterate(
     trace: list[tuple[int, float]] = []
     last = max((i for i in done if i <= rounds), default=0)
     if last > 0:
-        ranks = open_bucketed(spark, f"{graph.work_dir}/rounds/round-{last:05d}", RANK_DDL, "id",
+        ranks = open_bucketed(spark, done[last][2], RANK_DDL, "id",
                               graph.buckets, f"round_{last}")
         mass = done[last][1]
         trace = [(i, done[i][0]) for i in sorted(done) if i <= last]
@@ -311,23 +316,24 @@ def iterate(
             F.coalesce(F.sum("rank"), F.lit(0.0)).alias("total"),
             F.coalesce(F.sum(F.col("rank") * F.col("dangle_frac")), F.lit(0.0)).alias("mass"),
         )
-        ranks = write_bucketed(nxt, f"{graph.work_dir}/rounds/round-{i:05d}", "id", graph.buckets,
+        round_dir = f"{graph.work_dir}/rounds/round-{i:05d}-{uuid.uuid4().hex[:8]}"
+        ranks = write_bucketed(nxt, round_dir, "id", graph.buckets,
                                f"round_{i}")
         total, mass = float(obs.get["total"]), float(obs.get["mass"])
         trace.append((i, total))
         if on_round is not None:
             on_round(i, ranks)
         write_small_text(spark, f"{progress_path}/round-{i:05d}.json",
-                         json.dumps({"round": i, "total": total, "mass": mass}))
+                         json.dumps({"round": i, "total": total, "mass": mass, "path": round_dir}))
     return RankResult(ranks=ranks, trace=trace, rounds_run=rounds)
 
 
-def _completed_rounds(spark: SparkSession, progress_path: str) -> dict[int, tuple[float, float]]:
+def _completed_rounds(spark: SparkSession, progress_path: str) -> dict[int, tuple[float, float, str]]:
     # A round's record is written only after its rank table is complete.
     done = {}
     for text in read_small_texts(spark, progress_path).values():
         r = json.loads(text)
-        done[int(r["round"])] = (float(r["total"]), float(r["mass"]))
+        done[int(r["round"])] = (float(r["total"]), float(r["mass"]), r["path"])
     return done
 
 

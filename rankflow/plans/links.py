@@ -21,7 +21,7 @@ from rankflow.operators.ranking import LOSSY, STANDARD, UNDAMPED, RankResult, Va
 from rankflow.session import default_partitions, new_work_dir, write_bucketed
 from rankflow.sources.edge_text import read_edge_text, write_edge_text
 from rankflow.sources.rank_text import read_rank_text, read_total_text, total_frame, write_rank_text, write_total_text
-from rankflow.sources.state_text import state_line_text, write_state_text
+from rankflow.sources.state_text import write_round_text, write_state_text
 from rankflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -90,8 +90,7 @@ def initial_state(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def _state_writer(lists: DataFrame, state_dir: str):
     """A per-round hook writing ``rank`` tables joined with ``lists`` as state text."""
     def write(i: int, ranks: DataFrame) -> None:
-        state = lists.join(ranks.select("id", "rank"), "id")
-        state_line_text(state).write.mode("error").text(f"{state_dir}/round-{i:02d}")
+        write_round_text(lists, ranks, f"{state_dir}/round-{i:02d}")
     return write
 
 

@@ -22,7 +22,7 @@ from rankflow.session import default_partitions, new_work_dir, write_bucketed
 from rankflow.sources.edge_text import ingest_edge_lines, write_edge_text
 from rankflow.sources.rank_text import read_rank_text, read_total_text, total_frame, write_rank_text, write_total_text
 from rankflow.sources.spec_text import parse_spec_lines
-from rankflow.sources.state_text import read_state_text, state_line_text, write_state_text
+from rankflow.sources.state_text import read_state_text, write_round_text, write_state_text
 from rankflow.sources.tables import read_table
 
 SINK = 0
@@ -83,8 +83,7 @@ def lossy_specs_total(spark: SparkSession, data_dir: str, out_dir: str | None =
                            f"{out_dir}/lists", "id", buckets, "lists")
 
     def write_round(i: int, ranks: DataFrame) -> None:
-        state_line_text(lists.join(ranks.select("id", "rank"), "id")) \
-            .write.mode("error").text(f"{out_dir}/state/round-{i:02d}")
+        write_round_text(lists, ranks, f"{out_dir}/state/round-{i:02d}")
 
     graph = prepare_graph(edges, sink_id=SINK, work_dir=f"{out_dir}/run", buckets=buckets)
     if graph.n == 0:

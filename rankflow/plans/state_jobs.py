@@ -16,7 +16,7 @@ from rankflow.sources.rank_text import read_rank_text, read_total_text, total_fr
 from rankflow.sources.state_text import (
     parse_state_lines,
     read_state_text,
-    state_line_text,
+    write_round_text,
     write_state_text,
 )
 from rankflow.sources.tables import read_table
@@ -98,8 +98,7 @@ def rank_id_filter(spark: SparkSession, data_dir: str, max_id: int = DEFAULT_MAX
 
 def _round_text_writer(lists: DataFrame, state_dir: str):
     def write(i: int, ranks: DataFrame) -> None:
-        state = lists.join(ranks.select("id", "rank"), "id")
-        state_line_text(state).write.mode("error").text(f"{state_dir}/round-{i:02d}")
+        write_round_text(lists, ranks, f"{state_dir}/round-{i:02d}")
     return write
 
 

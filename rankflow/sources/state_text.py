@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankflow.functions import ascii_digits, digits_to_long, double_text, finite_decimal
+from rankflow.session import path_exists
 
 REASON_BLANK = "blank line"
 REASON_TAB = "not exactly one tab"
@@ -88,6 +89,17 @@ def write_state_text(state: DataFrame, path: str) -> None:
     state_line_text(state.where(F.col("rank").isNotNull())).write.mode("error").text(path)
 
 
+def write_round_text(lists: DataFrame, ranks: DataFrame, path: str) -> None:
+    """Write one round's state (``lists`` joined with ``ranks`` on id) as text lines.
+
+    A round whose text is already complete (a restart after the text was
+    written) is left as it is; the rows would be the same.
+    """
+    if path_exists(ranks.sparkSession, f"{path}/_SUCCESS"):
+        return
+    state_line_text(lists.join(ranks.select("id", "rank"), "id")).write.mode("error").text(path)
+
+
 def read_state_text(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Read a folder of state lines: ``(state rows, rejects)``."""
     lines = (spark.read.text(path)

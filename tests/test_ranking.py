@@ -152,3 +152,19 @@ def test_empty_graph_gives_no_ranks(spark):
     result = rank_edges(edges_df(spark, []), 3, STANDARD)
     assert result.ranks.count() == 0
     assert [t for _, t in result.trace] == [0.0, 0.0, 0.0]
+
+
+def test_restart_after_a_stop_inside_a_round(spark):
+    e = edges_df(spark, IRREGULAR)
+    straight = ranks_of(rank_edges(e, 6, LOSSY))
+    work = new_work_dir(spark, "stop-test")
+
+    def stop_at_round_three(i, _ranks):
+        if i == 3:
+            raise RuntimeError("stopped for the test")
+
+    with pytest.raises(RuntimeError):
+        rank_edges(e, 6, LOSSY, work_dir=work, on_round=stop_at_round_three)
+    resumed = rank_edges(e, 6, LOSSY, work_dir=work)
+    assert ranks_of(resumed) == pytest.approx(straight, rel=1e-12)
+    assert [i for i, _ in resumed.trace] == list(range(1, 7))
