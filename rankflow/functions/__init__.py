@@ -8,4 +8,4 @@ from rankflow.functions.text import (
     is_sink,
 )
 
-__all__ = ["ascii_digits", "digits_to_long", "double_text", "finite_decimal", "is_sink"]
+__all__ = ["ascii_digits", "digits_to_long", "double_text", "finite_decimal", "is_sink", "rank"]

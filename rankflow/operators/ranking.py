@@ -48,6 +48,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rankflow.functions import is_sink
+from rankflow.functions.rank import next_rank
 from rankflow.session import (
     default_partitions,
     new_work_dir,
@@ -255,10 +256,8 @@ def rank_round(graph: RankGraph, ranks: DataFrame, mass: float, variant: Variant
         flows = flows.unionByName(hot_flows)
     inflow = flows.groupBy("dst").agg(F.sum("c").alias("inflow")).hint("shuffle_hash")
 
-    base = F.lit((1.0 - d) / n) + F.lit(d) * F.coalesce(F.col("inflow"), F.lit(0.0))
-    if not variant.teleport_all:
-        base = F.when(F.col("has_in"), base).otherwise(F.lit(0.0))
-    new_rank = base + F.lit(d * dangling_share(mass, n, variant.share_scale))
+    new_rank = next_rank(F.col("inflow"), F.col("has_in"), n, d, variant.teleport_all,
+                         dangling_share(mass, n, variant.share_scale))
     return (ranks.join(inflow, ranks.id == inflow.dst, "left")
             .select("id", "out_degree", "link_degree", "dangle_frac", "has_in", new_rank.alias("rank")))
 
@@ -368,3 +367,9 @@ def pagerank(edges: DataFrame, *, iterations: int = 10, damping: float = 0.85,
 def trace_frame(spark: SparkSession, trace: list[tuple[int, float]]) -> DataFrame:
     """The per-round totals as a DataFrame ``iteration int, total double``."""
     return spark.createDataFrame(trace, "iteration INT, total DOUBLE")
+
+
+def pagerank_undamped(edges: DataFrame, iterations: int = 10, sink_id: int | None = None,
+                      **kwargs) -> DataFrame:
+    """Ranks ``id, rank`` after ``iterations`` undamped rounds (dangling rank spread evenly)."""
+    return rank_edges(edges, iterations, UNDAMPED, sink_id=sink_id, **kwargs).ranks

@@ -153,3 +153,22 @@ def undamped_specs_ranks(spark: SparkSession, data_dir: str, out_dir: str | None
     result = rank_edges(edges, ROUNDS, UNDAMPED, sink_id=SINK, work_dir=f"{out_dir}/run")
     write_rank_text(filter_vertices(with_sink_row(result.ranks, SINK), max_id), f"{out_dir}/ranks")
     return read_rank_text(spark, f"{out_dir}/ranks")
+
+
+def chain_total(spark: SparkSession, k: int, out_dir: str | None = None) -> DataFrame:
+    """The damped ranking job for one k: chain graph, ten lossy rounds with 0 as the
+    sink, and the ``final PR`` total written as one line and read back."""
+    out_dir = out_dir or new_work_dir(spark, "chain-total")
+    result = rank_edges(chain_graph(spark, k), ROUNDS, LOSSY, sink_id=SINK, work_dir=f"{out_dir}/run")
+    write_total_text(total_frame(result.ranks), f"{out_dir}/total")
+    return read_total_text(spark, f"{out_dir}/total")
+
+
+def graph_from_specs(spark: SparkSession, path: str) -> DataFrame:
+    """Edges ``src, dst`` of every usable k in the spec text files at ``path``
+    (one k per line); unusable lines produce nothing."""
+    lines = spark.read.text(path).select(F.input_file_name().alias("spec_file"),
+                                         F.lit(None).cast("bigint").alias("line_no"),
+                                         F.col("value").alias("line"))
+    valid, _ = parse_spec_lines(lines)
+    return chain_edges(valid).select("src", "dst")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from rankflow.plans.pipelines import chain_ranks
+from rankflow.plans.pipelines import chain_ranks, chain_total, graph_from_specs
+from rankflow.session import new_work_dir
 
 # Undamped ranks saved for k = 100 after ten rounds (32-bit floats): ids 0-10;
 # every id from 11 to 100 holds the same value.
@@ -20,3 +21,19 @@ def test_chain_ranks_k100_match_saved_output(spark):
         assert ranks[vid] == pytest.approx(saved, rel=2e-6, abs=1e-15)
     for vid in range(11, 101):
         assert ranks[vid] == pytest.approx(SAVED_K100_TAIL, rel=2e-6)
+
+
+def test_chain_total_k100_matches_the_closed_form(spark):
+    # Ten lossy rounds at k = 100: the truncated dangling share is 0 and the
+    # total is 1 - (1 - 0.85**10) / (0.15 * 100).
+    row = chain_total(spark, 100).first()
+    assert row["label"] == "final PR"
+    assert abs(row["total"] - 0.9464582936) < 1e-9
+
+
+def test_graph_from_spec_text_files(spark):
+    out = new_work_dir(spark, "spec-text-test")
+    # Made-up spec file: two usable lines, one unusable.
+    spark.createDataFrame([("2",), ("x",), ("3",)], "value STRING").coalesce(1).write.text(out)
+    edges = graph_from_specs(spark, out).collect()
+    assert len(edges) == 13
