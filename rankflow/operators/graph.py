@@ -130,17 +130,23 @@ def initial_state(edges: DataFrame, sink_id: int = 0) -> DataFrame:
     """Starting rank state ``id, neighbors, rank``.
 
     One row per vertex (sources and targets except the sink): its targets
-    sorted ascending, repeats and self-links kept, or ``[sink]`` when it has
-    none; and the uniform rank 1/N.
+    sorted ascending, repeats, self-links and sink entries kept, or ``[sink]``
+    when it has none; and the uniform rank 1/N. One aggregation builds the
+    lists: every edge contributes its target to its source, and every entered
+    vertex contributes a null (which ``collect_list`` skips) so that it gets
+    a row. N is a count over that result, whose shuffle is reused.
     """
-    degrees = vertex_degrees(edges, sink_id)
-    lists = adjacency(edges.where(~is_sink(F.col("src"), sink_id)))
-    n = degrees.agg(F.count(F.lit(1)).alias("n"))
-    return (degrees.join(lists, "id", "left")
-            .crossJoin(F.broadcast(n))  # one row
+    targets = edges.where(~is_sink(F.col("src"), sink_id)).select(F.col("src").alias("id"), F.col("dst").alias("t"))
+    entered = (edges.where(~is_sink(F.col("dst"), sink_id))
+               .select(F.col("dst").alias("id"), F.lit(None).cast("bigint").alias("t")))
+    lists = (targets.unionByName(entered).groupBy("id")
+             .agg(F.sort_array(F.collect_list("t")).alias("lst")))
+    n = lists.agg(F.count(F.lit(1)).alias("n"))
+    return (lists.crossJoin(F.broadcast(n))  # one row
             .select(
                 "id",
-                F.coalesce("neighbors", F.array(F.lit(sink_id).cast("bigint"))).alias("neighbors"),
+                F.when(F.size("lst") == 0, F.array(F.lit(sink_id).cast("bigint"))).otherwise(F.col("lst"))
+                .alias("neighbors"),
                 (F.lit(1.0) / F.col("n")).alias("rank"),
             ))
 
