@@ -51,11 +51,13 @@ from rankflow.functions import is_sink
 from rankflow.functions.rank import next_rank
 from rankflow.session import (
     default_partitions,
+    forget_table,
     new_work_dir,
     open_bucketed,
     path_exists,
     read_small_texts,
     write_bucketed,
+    write_bucketed_table,
     write_small_text,
 )
 
@@ -308,6 +310,7 @@ def iterate(
     else:
         ranks, mass = _uniform_start(graph)
 
+    previous = None  # catalog entry of the last written round, released once superseded
     for i in range(last + 1, rounds + 1):
         obs = Observation(f"round_{i}")
         nxt = rank_round(graph, ranks, mass, variant).observe(
@@ -316,7 +319,7 @@ def iterate(
             F.coalesce(F.sum(F.col("rank") * F.col("dangle_frac")), F.lit(0.0)).alias("mass"),
         )
         round_dir = f"{graph.work_dir}/rounds/round-{i:05d}-{uuid.uuid4().hex[:8]}"
-        ranks = write_bucketed(nxt, round_dir, "id", graph.buckets,
+        name, ranks = write_bucketed_table(nxt, round_dir, "id", graph.buckets,
                                f"round_{i}")
         total, mass = float(obs.get["total"]), float(obs.get["mass"])
         trace.append((i, total))
@@ -324,6 +327,9 @@ def iterate(
             on_round(i, ranks)
         write_small_text(spark, f"{progress_path}/round-{i:05d}.json",
                          json.dumps({"round": i, "total": total, "mass": mass, "path": round_dir}))
+        if previous is not None:
+            forget_table(spark, previous)
+        previous = name
     return RankResult(ranks=ranks, trace=trace, rounds_run=rounds)
 
 

@@ -42,7 +42,13 @@ def _table_name(label: str) -> str:
 
 
 def write_bucketed(df: DataFrame, path: str, key: str, num_buckets: int, label: str) -> DataFrame:
-    """Write ``df`` as a parquet table bucketed by ``key``; return it.
+    """Write ``df`` as a parquet table bucketed by ``key``; return it (see ``write_bucketed_table``)."""
+    return write_bucketed_table(df, path, key, num_buckets, label)[1]
+
+
+def write_bucketed_table(df: DataFrame, path: str, key: str, num_buckets: int,
+                         label: str) -> tuple[str, DataFrame]:
+    """Write ``df`` as a parquet table bucketed by ``key``; return its catalog name and the table.
 
     Two bucketed tables with the same bucket count join on their keys without
     any shuffle, which is what keeps the per-round ranking join local. The
@@ -54,7 +60,12 @@ def write_bucketed(df: DataFrame, path: str, key: str, num_buckets: int, label:
     (df.write.mode("error").format("parquet")
        .bucketBy(num_buckets, key)
        .option("path", path).saveAsTable(name))
-    return spark.table(name)
+    return name, spark.table(name)
+
+
+def forget_table(spark: SparkSession, name: str) -> None:
+    """Remove a bucketed table's catalog entry; its files stay (the table is external)."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def open_bucketed(spark: SparkSession, path: str, schema_ddl: str, key: str,
