@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A token of ASCII digits only; Java's [0-9] does not match other scripts' digits.
+# A token of ASCII digits only; the JVM regex [0-9] does not match other scripts' digits.
 DIGITS = r"^[0-9]+$"
 # A non-negative decimal with optional fraction and exponent, e.g. 0, 0.25, 4.3E-6.
 DECIMAL = r"^[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"

@@ -83,7 +83,7 @@ class Variant:
 
 STANDARD = Variant()
 UNDAMPED = Variant(damping=1.0)
-# The damped variant of the MapReduce ranking job: d = 0.85, no teleport share
+# The damped variant of earlier batch runs: d = 0.85, no teleport share
 # for vertices nothing links to, and the dangling share cut to 4 decimals.
 LOSSY = Variant(damping=0.85, teleport_all=False, share_scale=10000)
 

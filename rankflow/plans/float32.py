@@ -1,6 +1,6 @@
-"""The lossy spec-driven run with the 32-bit/64-bit arithmetic of the MapReduce job.
+"""The lossy spec-driven run in the mixed 32/64-bit arithmetic of an earlier batch job.
 
-The MapReduce ranking job keeps ranks as text between its stages and mixes
+Earlier batch ranking runs kept ranks as text between their stages and mixed
 float and double arithmetic, so its saved totals differ from an all-double
 run in the last digits. This job reproduces that arithmetic per round:
 

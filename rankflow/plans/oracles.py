@@ -3,7 +3,7 @@
 Each constant runs over the input tables registered as DuckDB views under
 their own names (``links``, ``rank_state``, ``lineitem``, ...). The ranking
 oracles iterate with a recursive CTE, which DuckDB accepts and Spark does not
-(it rejects an aggregate over the recursive reference), so they check the
+(it rejects an aggregate over the recursive term), so they check the
 Spark loop against an independent formulation.
 """
 

@@ -1,11 +1,11 @@
-"""The mixed 32/64-bit lossy run against the total saved by the MapReduce job for k = 1000."""
+"""The mixed 32/64-bit lossy run against the total an earlier batch run saved for k = 1000."""
 
 from __future__ import annotations
 
 from rankflow.operators.generate import chain_graph
 from rankflow.plans.float32 import float32_total
 
-# Total rank saved by the MapReduce job for k = 1000 after ten lossy rounds.
+# Total rank an earlier batch run saved for k = 1000 after ten lossy rounds.
 SAVED_TOTAL_K1000 = 0.9946458287277518
 # The same run in double arithmetic throughout (closed form).
 DOUBLE_TOTAL_K1000 = 0.9946458293622715

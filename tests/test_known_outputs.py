@@ -1,4 +1,4 @@
-"""Parity with the outputs saved by the two ranking programs."""
+"""Parity with outputs saved by earlier runs of the two ranking programs."""
 
 from __future__ import annotations
 
