@@ -164,7 +164,19 @@ def resume_lossy(spark: SparkSession, data_dir: str, completed: int = 7, total_r
     if completed == total_rounds:
         return state.select("id", F.sort_array("neighbors").alias("neighbors"), "rank")
     work_dir = work_dir or new_work_dir(spark, "resume-lossy")
-    return run_rounds_with_state(state, total_rounds - completed, LOSSY, work_dir)
+    return run_rounds_with_state(_written(state, f"{work_dir}/parsed"), total_rounds - completed, LOSSY, work_dir)
+
+
+def _written(state: DataFrame, path: str) -> DataFrame:
+    """Parsed state written once (or reused from an earlier attempt) and read back.
+
+    A run reads its input state three times (lists, edges, start ranks);
+    reading the parsed rows avoids parsing the text three times.
+    """
+    spark = state.sparkSession
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        state.write.mode("error").parquet(path)
+    return spark.read.parquet(path)
 
 
 def lossy_state_round(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -173,7 +185,7 @@ def lossy_state_round(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or new_work_dir(spark, "lossy-round")
     state, rejects = parse_state_lines(state_lines(spark, data_dir))
     rejects.write.mode("error").parquet(f"{out_dir}/rejects")
-    return run_rounds_with_state(state, 1, LOSSY, out_dir)
+    return run_rounds_with_state(_written(state, f"{out_dir}/parsed"), 1, LOSSY, out_dir)
 
 
 def state_total_line(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
