@@ -109,3 +109,13 @@ def test_spec_job_fails_without_a_usable_line(spark, tmp_path):
     bad.write.parquet(f"{data_dir}/graph_specs.parquet")
     with pytest.raises(ValueError):
         pipelines.lossy_specs_total(spark, data_dir)
+
+
+def test_one_large_spec_is_spread_over_partitions(spark):
+    from pyspark.sql import functions as F
+    specs = spark.createDataFrame([("s", 1, 200)], "spec_file STRING, line_no BIGINT, k BIGINT")
+    edges = chain_edges(specs, partitions=8)
+    sizes = [r["n"] for r in edges.groupBy(F.spark_partition_id().alias("p"))
+             .agg(F.count(F.lit(1)).alias("n")).collect()]
+    assert sum(sizes) == 200 * 200
+    assert len(sizes) == 8 and max(sizes) <= 2 * (200 * 200) / 8
