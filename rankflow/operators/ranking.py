@@ -40,8 +40,10 @@ from __future__ import annotations
 
 import json
 import math
+import threading
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -310,29 +312,79 @@ def iterate(
     else:
         ranks, mass = _uniform_start(graph)
 
-    previous = None  # catalog entry of the last written round, released once superseded
-    for i in range(last + 1, rounds + 1):
-        obs = Observation(f"round_{i}")
-        nxt = rank_round(graph, ranks, mass, variant).observe(
-            obs,
-            F.coalesce(F.sum("rank"), F.lit(0.0)).alias("total"),
-            F.coalesce(F.sum(F.col("rank") * F.col("dangle_frac")), F.lit(0.0)).alias("mass"),
-        )
-        round_dir = f"{graph.work_dir}/rounds/round-{i:05d}-{uuid.uuid4().hex[:8]}"
-        name, ranks = write_bucketed_table(nxt, round_dir, "id", graph.buckets,
-                               f"round_{i}")
-        total, mass = float(obs.get["total"]), float(obs.get["mass"])
-        trace.append((i, total))
-        if on_round is not None:
-            on_round(i, ranks)
-        write_small_text(spark, f"{progress_path}/round-{i:05d}.json",
-                         json.dumps({"round": i, "total": total, "mass": mass, "path": round_dir}))
-        if previous is not None:
-            forget_table(spark, previous)
-        previous = name
+    # Per-round bookkeeping (the on_round export, the progress record, releasing
+    # the catalog entry of the round before) runs in order on one background
+    # thread, overlapping with the next round's Spark job, which needs none of
+    # it. A round is recorded only after its export, and after the first
+    # failure nothing further is recorded, so the records always describe an
+    # unbroken run of finished rounds.
+    bookkeeper = _Bookkeeper(spark, progress_path, on_round)
+    try:
+        for i in range(last + 1, rounds + 1):
+            bookkeeper.raise_if_failed()
+            obs = Observation(f"round_{i}")
+            nxt = rank_round(graph, ranks, mass, variant).observe(
+                obs,
+                F.coalesce(F.sum("rank"), F.lit(0.0)).alias("total"),
+                F.coalesce(F.sum(F.col("rank") * F.col("dangle_frac")), F.lit(0.0)).alias("mass"),
+            )
+            round_dir = f"{graph.work_dir}/rounds/round-{i:05d}-{uuid.uuid4().hex[:8]}"
+            name, ranks = write_bucketed_table(nxt, round_dir, "id", graph.buckets, f"round_{i}")
+            total, mass = float(obs.get["total"]), float(obs.get["mass"])
+            trace.append((i, total))
+            bookkeeper.submit(i, ranks, name, {"round": i, "total": total, "mass": mass, "path": round_dir})
+    finally:
+        bookkeeper.close()
     return RankResult(ranks=ranks, trace=trace, rounds_run=rounds)
 
 
+class _Bookkeeper:
+    """Runs the per-round export and records in order on one background thread."""
+
+    def __init__(self, spark: SparkSession, progress_path: str,
+                 on_round: Callable[[int, DataFrame], None] | None) -> None:
+        self._spark = spark
+        self._progress_path = progress_path
+        self._on_round = on_round
+        self._pool = ThreadPoolExecutor(max_workers=1, thread_name_prefix="rankflow-rounds")
+        self._futures = []
+        self._failed = threading.Event()
+        self._previous: str | None = None
+
+    def submit(self, i: int, ranks: DataFrame, name: str, record: dict) -> None:
+        if self._on_round is None:
+            # Only records to write: cheap enough to do in line.
+            self._finish(i, ranks, name, record)
+            return
+        self._futures.append(self._pool.submit(self._finish, i, ranks, name, record))
+
+    def _finish(self, i: int, ranks: DataFrame, name: str, record: dict) -> None:
+        if self._failed.is_set():
+            return
+        try:
+            if self._on_round is not None:
+                self._on_round(i, ranks)
+            write_small_text(self._spark, f"{self._progress_path}/round-{i:05d}.json", json.dumps(record))
+            if self._previous is not None:
+                forget_table(self._spark, self._previous)
+            self._previous = name
+        except BaseException:
+            self._failed.set()
+            raise
+
+    def raise_if_failed(self) -> None:
+        if self._failed.is_set():
+            for f in self._futures:
+                if f.done() and f.exception() is not None:
+                    raise f.exception()
+
+    def close(self) -> None:
+        self._pool.shutdown(wait=True)
+        for f in self._futures:
+            if f.exception() is not None:
+                raise f.exception()
+
+
 def _completed_rounds(spark: SparkSession, progress_path: str) -> dict[int, tuple[float, float, str]]:
     # A round's record is written only after its rank table is complete.
     done = {}

@@ -168,3 +168,14 @@ def test_restart_after_a_stop_inside_a_round(spark):
     resumed = rank_edges(e, 6, LOSSY, work_dir=work)
     assert ranks_of(resumed) == pytest.approx(straight, rel=1e-12)
     assert [i for i, _ in resumed.trace] == list(range(1, 7))
+
+
+def test_export_hook_sees_every_round_in_order(spark):
+    seen = []
+
+    def export(i, ranks):
+        seen.append((i, ranks.count()))
+
+    result = rank_edges(edges_df(spark, IRREGULAR), 5, STANDARD, on_round=export)
+    assert seen == [(i, 5) for i in range(1, 6)]
+    assert [i for i, _ in result.trace] == [1, 2, 3, 4, 5]
