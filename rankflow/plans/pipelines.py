@@ -39,9 +39,12 @@ def edge_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "link_lines").select("file_name", "line_no", "landed_at", "line")
 
 
-def usable_specs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``spec_file, line_no, k`` of every usable spec line."""
-    return parse_spec_lines(spec_lines(spark, data_dir))[0]
+def usable_specs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``spec_file, line_no, k`` of every usable spec line; the quarantine goes to ``out_dir/rejects``."""
+    out_dir = out_dir or new_work_dir(spark, "spec-parse")
+    valid, rejects = parse_spec_lines(spec_lines(spark, data_dir))
+    rejects.write.mode("error").parquet(f"{out_dir}/rejects")
+    return valid
 
 
 def spec_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,9 +35,12 @@ def state_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "state_lines").select("file_name", "line_no", "line")
 
 
-def parsed_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """State rows read from the saved text lines."""
-    return parse_state_lines(state_lines(spark, data_dir))[0]
+def parsed_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """State rows read from the saved text lines; the quarantine goes to ``out_dir/rejects``."""
+    out_dir = out_dir or new_work_dir(spark, "state-parse")
+    state, rejects = parse_state_lines(state_lines(spark, data_dir))
+    rejects.write.mode("error").parquet(f"{out_dir}/rejects")
+    return state
 
 
 def state_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +163,7 @@ def resume_lossy(spark: SparkSession, data_dir: str, completed: int = 7, total_r
     """
     if not 0 <= completed <= total_rounds:
         raise ValueError("need 0 <= completed <= total_rounds")
-    state = parsed_state(spark, data_dir)
+    state = parse_state_lines(state_lines(spark, data_dir))[0]
     if completed == total_rounds:
         return state.select("id", F.sort_array("neighbors").alias("neighbors"), "rank")
     work_dir = work_dir or new_work_dir(spark, "resume-lossy")
@@ -191,7 +194,9 @@ def lossy_state_round(spark: SparkSession, data_dir: str, out_dir: str | None =
 def state_total_line(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Total job: sum the ranks of the parsed text state and write ``final PR<TAB>total``."""
     out_dir = out_dir or new_work_dir(spark, "state-total")
-    write_total_text(total_frame(parsed_state(spark, data_dir)), f"{out_dir}/total")
+    state, rejects = parse_state_lines(state_lines(spark, data_dir))
+    rejects.write.mode("error").parquet(f"{out_dir}/rejects")
+    write_total_text(total_frame(state), f"{out_dir}/total")
     return read_total_text(spark, f"{out_dir}/total")
 
 
