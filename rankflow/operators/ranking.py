@@ -53,6 +53,7 @@ from rankflow.functions import is_sink
 from rankflow.functions.rank import next_rank
 from rankflow.session import (
     default_partitions,
+    shuffle_partitions,
     forget_table,
     new_work_dir,
     open_bucketed,
@@ -115,6 +116,18 @@ class RankResult:
     rounds_run: int = 0
 
 
+# Edges per bucket aimed at when the bucket count is derived from the input:
+# a bucket's edges stream through one task, and its vertices (a fraction of
+# that) form the hash table of the round's joins.
+EDGES_PER_BUCKET = 16_000_000
+
+
+def bucket_count(edges: DataFrame, edges_per_bucket: int = EDGES_PER_BUCKET) -> int:
+    """Buckets for a graph: the session's shuffle partitions, or more so that no
+    bucket holds more than ``edges_per_bucket`` edges (one count of the input)."""
+    return max(default_partitions(edges.sparkSession), math.ceil(edges.count() / edges_per_bucket))
+
+
 def _bucket_ready(df: DataFrame, key: str, buckets: int) -> DataFrame:
     # Output of an aggregation on `key` is already hash-partitioned on it into
     # spark.sql.shuffle.partitions parts; only repartition when the counts differ,
@@ -140,11 +153,17 @@ def prepare_graph(
     is reopened instead of rebuilt.
     """
     spark = edges.sparkSession
-    buckets = buckets or default_partitions(spark)
     work_dir = work_dir or new_work_dir(spark, "rank")
     manifest_path = f"{work_dir}/graph/manifest.json"
     if path_exists(spark, manifest_path):
         return _reopen_graph(spark, work_dir)
+    buckets = buckets or bucket_count(edges)
+    with shuffle_partitions(spark, buckets):
+        return _build_graph(spark, edges, sink_id, buckets, hot_threshold, work_dir, manifest_path)
+
+
+def _build_graph(spark: SparkSession, edges: DataFrame, sink_id: int | None, buckets: int,
+                 hot_threshold: int | None, work_dir: str, manifest_path: str) -> RankGraph:
     # A fresh folder per attempt: an attempt that stopped half-way is never
     # overwritten, and the manifest written last names the finished one.
     graph_dir = f"{work_dir}/graph/attempt-{uuid.uuid4().hex[:12]}"
@@ -320,19 +339,21 @@ def iterate(
     # unbroken run of finished rounds.
     bookkeeper = _Bookkeeper(spark, progress_path, on_round)
     try:
-        for i in range(last + 1, rounds + 1):
-            bookkeeper.raise_if_failed()
-            obs = Observation(f"round_{i}")
-            nxt = rank_round(graph, ranks, mass, variant).observe(
-                obs,
-                F.coalesce(F.sum("rank"), F.lit(0.0)).alias("total"),
-                F.coalesce(F.sum(F.col("rank") * F.col("dangle_frac")), F.lit(0.0)).alias("mass"),
-            )
-            round_dir = f"{graph.work_dir}/rounds/round-{i:05d}-{uuid.uuid4().hex[:8]}"
-            name, ranks = write_bucketed_table(nxt, round_dir, "id", graph.buckets, f"round_{i}")
-            total, mass = float(obs.get["total"]), float(obs.get["mass"])
-            trace.append((i, total))
-            bookkeeper.submit(i, ranks, name, {"round": i, "total": total, "mass": mass, "path": round_dir})
+        with shuffle_partitions(spark, graph.buckets):
+            for i in range(last + 1, rounds + 1):
+                bookkeeper.raise_if_failed()
+                obs = Observation(f"round_{i}")
+                nxt = rank_round(graph, ranks, mass, variant).observe(
+                    obs,
+                    F.coalesce(F.sum("rank"), F.lit(0.0)).alias("total"),
+                    F.coalesce(F.sum(F.col("rank") * F.col("dangle_frac")), F.lit(0.0)).alias("mass"),
+                )
+                round_dir = f"{graph.work_dir}/rounds/round-{i:05d}-{uuid.uuid4().hex[:8]}"
+                name, ranks = write_bucketed_table(nxt, round_dir, "id", graph.buckets, f"round_{i}")
+                total, mass = float(obs.get["total"]), float(obs.get["mass"])
+                trace.append((i, total))
+                bookkeeper.submit(i, ranks, name,
+                                  {"round": i, "total": total, "mass": mass, "path": round_dir})
     finally:
         bookkeeper.close()
     return RankResult(ranks=ranks, trace=trace, rounds_run=rounds)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from rankflow.operators.generate import chain_edges
 from rankflow.operators.ranking import RankGraph, prepare_graph
 from rankflow.plans.pipelines import spec_lines
-from rankflow.session import new_work_dir, write_bucketed
+from rankflow.session import new_work_dir, shuffle_partitions, write_bucketed
 from rankflow.sources.rank_text import TOTAL_LABEL
 from rankflow.sources.spec_text import parse_spec_lines
 
@@ -97,12 +97,13 @@ def float32_total(edges: DataFrame, rounds: int = ROUNDS, work_dir: str | None =
     ranks = graph.vertices.withColumn("rank", F.lit(start))
     mass = ranks.agg(_sink_mass(ranks).alias("m")).first()["m"]
     total = 0.0
-    for i in range(1, rounds + 1):
-        obs = Observation(f"float32_round_{i}")
-        nxt = float32_round(graph, ranks, mass)
-        nxt = nxt.observe(obs, F.sum("rank").alias("total"), _sink_mass(nxt).alias("mass"))
-        ranks = write_bucketed(nxt, f"{work_dir}/rounds/round-{i:05d}", "id", graph.buckets, f"f32_{i}")
-        total, mass = float(obs.get["total"]), float(obs.get["mass"])
+    with shuffle_partitions(spark, graph.buckets):
+        for i in range(1, rounds + 1):
+            obs = Observation(f"float32_round_{i}")
+            nxt = float32_round(graph, ranks, mass)
+            nxt = nxt.observe(obs, F.sum("rank").alias("total"), _sink_mass(nxt).alias("mass"))
+            ranks = write_bucketed(nxt, f"{work_dir}/rounds/round-{i:05d}", "id", graph.buckets, f"f32_{i}")
+            total, mass = float(obs.get["total"]), float(obs.get["mass"])
     return total
 
 

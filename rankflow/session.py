@@ -9,6 +9,8 @@ there survives the loss of any executor and doubles as resumable state.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +38,25 @@ def default_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def shuffle_partitions(spark: SparkSession, n: int) -> Iterator[None]:
+    """Run a block with ``spark.sql.shuffle.partitions`` set to ``n``, then restore it.
+
+    Aggregations feeding a join with a table of ``n`` buckets then shuffle
+    straight into ``n`` partitions, so the join needs no second exchange.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    if int(before) == n:
+        yield
+        return
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _table_name(label: str) -> str:
     safe = "".join(ch if ch.isalnum() else "_" for ch in label)
     return f"rankflow_{safe}_{uuid.uuid4().hex[:12]}"

@@ -179,3 +179,20 @@ def test_export_hook_sees_every_round_in_order(spark):
     result = rank_edges(edges_df(spark, IRREGULAR), 5, STANDARD, on_round=export)
     assert seen == [(i, 5) for i in range(1, 6)]
     assert [i for i, _ in result.trace] == [1, 2, 3, 4, 5]
+
+
+def test_bucket_count_grows_with_the_input(spark):
+    from rankflow.operators.ranking import bucket_count
+    e = edges_df(spark, [(i, i + 1) for i in range(1000)])
+    assert bucket_count(e) == 8
+    assert bucket_count(e, edges_per_bucket=10) == 100
+    g = prepare_graph(e, buckets=bucket_count(e, edges_per_bucket=50))
+    assert g.buckets == 20
+    ranks = iterate(g, 2, STANDARD).ranks
+    assert ranks.count() == 1001
+    from rankflow.operators.ranking import rank_round
+    from rankflow.session import shuffle_partitions
+    with shuffle_partitions(spark, g.buckets):
+        plan = rank_round(g, ranks, 0.0, STANDARD)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "hashpartitioning(dst#" in plan and ", 20)" in plan
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
