@@ -123,8 +123,8 @@ EDGES_PER_BUCKET = 16_000_000
 
 
 def bucket_count(edges: DataFrame, edges_per_bucket: int = EDGES_PER_BUCKET) -> int:
-    """Buckets for a graph: the session's shuffle partitions, or more so that no
-    bucket holds more than ``edges_per_bucket`` edges (one count of the input)."""
+    """Buckets for a graph of known size: the session's shuffle partitions, or more
+    so that no bucket holds more than ``edges_per_bucket`` edges (one count)."""
     return max(default_partitions(edges.sparkSession), math.ceil(edges.count() / edges_per_bucket))
 
 
@@ -157,12 +157,13 @@ def prepare_graph(
     manifest_path = f"{work_dir}/graph/manifest.json"
     if path_exists(spark, manifest_path):
         return _reopen_graph(spark, work_dir)
-    buckets = buckets or bucket_count(edges)
+    grow = buckets is None
+    buckets = buckets or default_partitions(spark)
     with shuffle_partitions(spark, buckets):
-        return _build_graph(spark, edges, sink_id, buckets, hot_threshold, work_dir, manifest_path)
+        return _build_graph(spark, edges, sink_id, buckets, grow, hot_threshold, work_dir, manifest_path)
 
 
-def _build_graph(spark: SparkSession, edges: DataFrame, sink_id: int | None, buckets: int,
+def _build_graph(spark: SparkSession, edges: DataFrame, sink_id: int | None, buckets: int, grow: bool,
                  hot_threshold: int | None, work_dir: str, manifest_path: str) -> RankGraph:
     # A fresh folder per attempt: an attempt that stopped half-way is never
     # overwritten, and the manifest written last names the finished one.
@@ -201,6 +202,24 @@ def _build_graph(spark: SparkSession, edges: DataFrame, sink_id: int | None, buc
     m = obs.get
     n, links, dangle_sum = int(m["n"]), int(m["links"]), float(m["dangle_sum"])
     max_links = int(m["max_links"])
+    vertices_path = f"{graph_dir}/vertices"
+    needed = math.ceil(links / EDGES_PER_BUCKET)
+    if grow and needed > buckets:
+        # Too many links per bucket: re-bucket the (much smaller) vertex table
+        # and build everything after it with the larger bucket count.
+        buckets = needed
+        vertices_path = f"{graph_dir}/vertices-{buckets}"
+        with shuffle_partitions(spark, buckets):
+            vertices = write_bucketed(vertices.repartition(buckets, "id"), vertices_path, "id", buckets,
+                                      "vertices")
+    with shuffle_partitions(spark, buckets):
+        return _build_edges(spark, e, to_sink, vertices, vertices_path, n, links, dangle_sum, max_links,
+                            buckets, hot_threshold, graph_dir, manifest_path, work_dir)
+
+
+def _build_edges(spark: SparkSession, e: DataFrame, to_sink, vertices: DataFrame, vertices_path: str, n: int,
+                 links: int, dangle_sum: float, max_links: int, buckets: int, hot_threshold: int | None,
+                 graph_dir: str, manifest_path: str, work_dir: str) -> RankGraph:
     if hot_threshold is None:
         hot_threshold = max(1, math.ceil(links / buckets))
 
@@ -221,7 +240,7 @@ def _build_graph(spark: SparkSession, edges: DataFrame, sink_id: int | None, buc
 
     write_small_text(spark, manifest_path, json.dumps({
         "n": n, "links": links, "dangle_sum": dangle_sum, "hot_threshold": hot_threshold,
-        "hot_sources": hot_sources, "buckets": buckets, "dir": graph_dir}))
+        "hot_sources": hot_sources, "buckets": buckets, "dir": graph_dir, "vertices": vertices_path}))
     return RankGraph(vertices, local_edges, hot_edges, n, links, dangle_sum,
                      hot_threshold, hot_sources, buckets, work_dir)
 
@@ -236,7 +255,7 @@ def _reopen_graph(spark: SparkSession, work_dir: str) -> RankGraph:
     m = json.loads(read_small_texts(spark, f"{work_dir}/graph")["manifest.json"])
     buckets = int(m["buckets"])
     graph_dir = m["dir"]
-    vertices = open_bucketed(spark, f"{graph_dir}/vertices", VERTEX_DDL, "id", buckets, "vertices")
+    vertices = open_bucketed(spark, m["vertices"], VERTEX_DDL, "id", buckets, "vertices")
     local_edges = open_bucketed(spark, f"{graph_dir}/local_edges", EDGE_DDL, "src", buckets,
                                 "local_edges")
     hot_edges = _hot_edges(spark, graph_dir, int(m["hot_sources"]))

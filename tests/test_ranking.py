@@ -196,3 +196,14 @@ def test_bucket_count_grows_with_the_input(spark):
         plan = rank_round(g, ranks, 0.0, STANDARD)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1 and "hashpartitioning(dst#" in plan and ", 20)" in plan
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_buckets_grow_when_links_per_bucket_would_be_too_many(spark, monkeypatch):
+    import rankflow.operators.ranking as ranking
+    e = edges_df(spark, IRREGULAR + [(10 + i, 11 + i) for i in range(400)])
+    plain = ranks_of(rank_edges(e, 4, STANDARD))
+    monkeypatch.setattr(ranking, "EDGES_PER_BUCKET", 25)
+    work = new_work_dir(spark, "grow-test")
+    grown = rank_edges(e, 4, STANDARD, work_dir=work)
+    assert ranking.prepare_graph(e, work_dir=work).buckets == 17
+    assert ranks_of(grown) == pytest.approx(plain, rel=1e-12)
