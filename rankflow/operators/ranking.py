@@ -57,6 +57,7 @@ from rankflow.session import (
     forget_table,
     new_work_dir,
     open_bucketed,
+    open_bucketed_table,
     path_exists,
     read_small_texts,
     write_bucketed,
@@ -340,9 +341,9 @@ def iterate(
     done = _completed_rounds(spark, progress_path)
     trace: list[tuple[int, float]] = []
     last = max((i for i in done if i <= rounds), default=0)
+    resumed = None
     if last > 0:
-        ranks = open_bucketed(spark, done[last][2], RANK_DDL, "id",
-                              graph.buckets, f"round_{last}")
+        resumed, ranks = open_bucketed_table(spark, done[last][2], RANK_DDL, "id", graph.buckets, f"round_{last}")
         mass = done[last][1]
         trace = [(i, done[i][0]) for i in sorted(done) if i <= last]
     elif start is not None:
@@ -356,7 +357,7 @@ def iterate(
     # it. A round is recorded only after its export, and after the first
     # failure nothing further is recorded, so the records always describe an
     # unbroken run of finished rounds.
-    bookkeeper = _Bookkeeper(spark, progress_path, on_round)
+    bookkeeper = _Bookkeeper(spark, progress_path, on_round, resumed)
     try:
         with shuffle_partitions(spark, graph.buckets):
             for i in range(last + 1, rounds + 1):
@@ -382,14 +383,14 @@ class _Bookkeeper:
     """Runs the per-round export and records in order on one background thread."""
 
     def __init__(self, spark: SparkSession, progress_path: str,
-                 on_round: Callable[[int, DataFrame], None] | None) -> None:
+                 on_round: Callable[[int, DataFrame], None] | None, previous: str | None = None) -> None:
         self._spark = spark
         self._progress_path = progress_path
         self._on_round = on_round
         self._pool = ThreadPoolExecutor(max_workers=1, thread_name_prefix="rankflow-rounds")
         self._futures = []
         self._failed = threading.Event()
-        self._previous: str | None = None
+        self._previous = previous
 
     def submit(self, i: int, ranks: DataFrame, name: str, record: dict) -> None:
         if self._on_round is None:

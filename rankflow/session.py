@@ -92,6 +92,12 @@ def forget_table(spark: SparkSession, name: str) -> None:
 def open_bucketed(spark: SparkSession, path: str, schema_ddl: str, key: str,
                   num_buckets: int, label: str) -> DataFrame:
     """Register an existing bucketed parquet folder (e.g. after a restart)."""
+    return open_bucketed_table(spark, path, schema_ddl, key, num_buckets, label)[1]
+
+
+def open_bucketed_table(spark: SparkSession, path: str, schema_ddl: str, key: str,
+                        num_buckets: int, label: str) -> tuple[str, DataFrame]:
+    """Register an existing bucketed parquet folder; return its catalog name and the table."""
     name = _table_name(label)
     escaped = path.replace("'", "\\'")
     spark.sql(
@@ -99,7 +105,7 @@ def open_bucketed(spark: SparkSession, path: str, schema_ddl: str, key: str,
         f"CLUSTERED BY ({key}) INTO {num_buckets} BUCKETS "
         f"LOCATION '{escaped}'"
     )
-    return spark.table(name)
+    return name, spark.table(name)
 
 
 def _fs_path(spark: SparkSession, path: str):
