@@ -32,10 +32,15 @@ LEAST_SIMILARITY = 0.8
 RADIUS = 21
 # Items are sent to the tasks in portions of at most this many characters.
 PORTION_CHARS = 32_000_000
-WORD = re.compile(r"\w+")
+BETWEEN_WORDS = re.compile(r"[^\w\s]+")
 MATCH = "array<struct<item_id: bigint, similarity: double, first_word: bigint, last_word: bigint>>"
 
 
+def words(text: str | None) -> list[str]:
+    """The words of a text in lower case, without punctuation."""
+    return BETWEEN_WORDS.sub(" ", (text or "").lower()).split()
+
+
 def run_hashes(word_ids: np.ndarray, n: int) -> np.ndarray:
     """A well-mixed 64-bit hash of every run of ``n`` words."""
     h = np.zeros(max(0, len(word_ids) - n + 1), dtype="uint64")
@@ -95,7 +100,7 @@ class ItemSearch:
     radius: int = RADIUS
 
     def __post_init__(self) -> None:
-        split = [WORD.findall(text.lower()) for _, text in self.items]
+        split = [words(text) for _, text in self.items]
         self.ids = {w: i for i, w in enumerate(sorted({w for ws in split for w in ws}), 1)}
         runs = [run_hashes(self.word_ids(ws), self.shingle_words) for ws in split]
         self.size = [len(ws) for ws in split]
@@ -115,7 +120,7 @@ class ItemSearch:
 
     def matches(self, text: str | None) -> list[tuple[int | None, float, int, int]]:
         """Per item found its id, best similarity, and the first and last word of that window."""
-        ids = self.word_ids(WORD.findall((text or "").lower()))
+        ids = self.word_ids(words(text))
         h = run_hashes(ids, self.shingle_words)
         if not len(h) or not len(self.known):
             return []
