@@ -2,6 +2,7 @@
 
     python -m rankflow chain-total K OUT          # chain graph of K, ten lossy rounds, total line
     python -m rankflow chain-ranks K OUT          # chain graph of K, ten undamped rounds, ids <= 100
+    python -m rankflow rank-edges IN OUT          # standard ranks of the src,dst text files below IN
     python -m rankflow job NAME DATA_DIR OUT      # any job of the table below on a data folder
 
 The same module works with ``spark-submit rankflow/cli.py ...``. Output
@@ -31,6 +32,10 @@ JOBS = {
     "standard_links_ranks": links.standard_ranks,
     "undamped_links_ranks": links.undamped_ranks,
     "lossy_links_ranks": links.lossy_ranks,
+    "links_convergence": links.converged_ranks,
+    "link_rank_changes": links.rank_changes,
+    "seeded_links_ranks": links.seeded_ranks,
+    "edge_files_rank_refresh": pipelines.edge_files_rank_refresh,
     "lossy_links_total": links.lossy_total,
     "standard_links_mass_trace": links.standard_mass_trace,
     "undamped_links_mass_trace": links.undamped_mass_trace,
@@ -70,6 +75,9 @@ def main(argv: list[str] | None = None) -> int:
         p = sub.add_parser(name)
         p.add_argument("k", type=int)
         p.add_argument("out")
+    p = sub.add_parser("rank-edges")
+    p.add_argument("edges")
+    p.add_argument("out")
     p = sub.add_parser("job")
     p.add_argument("name", choices=sorted(JOBS))
     p.add_argument("data_dir")
@@ -81,6 +89,8 @@ def main(argv: list[str] | None = None) -> int:
         result = pipelines.chain_total(spark, args.k, out_dir=args.out)
     elif args.command == "chain-ranks":
         result = pipelines.chain_ranks(spark, args.k, out_dir=args.out)
+    elif args.command == "rank-edges":
+        result = pipelines.rank_edge_folder(spark, args.edges, args.out)
     else:
         result = JOBS[args.name](spark, args.data_dir)
         result.write.mode("error").parquet(args.out)

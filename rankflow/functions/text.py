@@ -10,9 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A token of ASCII digits only; the JVM regex [0-9] does not match other scripts' digits.
-DIGITS = r"^[0-9]+$"
+# \z is the very end of the token, while $ also matches before a final line break.
+DIGITS = r"^[0-9]+\z"
 # A non-negative decimal with optional fraction and exponent, e.g. 0, 0.25, 4.3E-6.
-DECIMAL = r"^[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL = r"^[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def ascii_digits(c: Column) -> Column:

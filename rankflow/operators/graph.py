@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankflow.functions import is_sink
-from rankflow.sources.rank_text import total_frame
 
 
 def link_edges(links: DataFrame) -> DataFrame:
@@ -134,7 +133,7 @@ def initial_state(edges: DataFrame, sink_id: int = 0) -> DataFrame:
     when it has none; and the uniform rank 1/N. One aggregation builds the
     lists: every edge contributes its target to its source, and every entered
     vertex contributes a null (which ``collect_list`` skips) so that it gets
-    a row. N is a count over that result, whose shuffle is reused.
+    a row. N is counted in a second pass over the edges.
     """
     targets = edges.where(~is_sink(F.col("src"), sink_id)).select(F.col("src").alias("id"), F.col("dst").alias("t"))
     entered = (edges.where(~is_sink(F.col("dst"), sink_id))
@@ -156,11 +155,6 @@ def drop_sink(df: DataFrame, sink_id: int | None, column: str = "id") -> DataFra
     return df.where(~is_sink(F.col(column), sink_id))
 
 
-def init_ranks(vertices: DataFrame, n: int) -> DataFrame:
-    """Give every row of ``vertices`` the uniform rank ``1 / n``."""
-    return vertices.withColumn("rank", F.lit(1.0 / n))
-
-
 def edge_contributions(edges: DataFrame, ranks: DataFrame, split: bool = True) -> DataFrame:
     """``id, contrib``: each edge re-keyed by its target with its source's rank.
 
@@ -183,8 +177,3 @@ def with_sink_row(ranks: DataFrame, sink_id: int = 0) -> DataFrame:
 def filter_vertices(ranks: DataFrame, max_id: int = 100) -> DataFrame:
     """Ranks of the vertices with ``id <= max_id``: a cut by id, never a top-k."""
     return ranks.where(F.col("id") <= max_id)
-
-
-def total_rank(ranks: DataFrame) -> DataFrame:
-    """One row ``label, total``: the labelled sum of all ranks (nulls as 0)."""
-    return total_frame(ranks)

@@ -46,7 +46,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rankflow.functions import is_sink
@@ -67,7 +67,7 @@ from rankflow.session import (
 
 VERTEX_DDL = "id BIGINT, out_degree BIGINT, link_degree BIGINT, dangle_frac DOUBLE, has_in BOOLEAN"
 EDGE_DDL = "src BIGINT, dst BIGINT, mult BIGINT"
-RANK_DDL = VERTEX_DDL + ", rank DOUBLE"
+RANK_DDL = VERTEX_DDL + ", rank DOUBLE, previous DOUBLE"
 
 
 @dataclass(frozen=True)
@@ -115,6 +115,9 @@ class RankResult:
     ranks: DataFrame
     trace: list[tuple[int, float]] = field(default_factory=list)
     rounds_run: int = 0
+    # Per round: the sum of all ranks' absolute changes, and the folder of its rank table.
+    changes: list[float] = field(default_factory=list)
+    round_paths: list[str] = field(default_factory=list)
 
 
 # Edges per bucket aimed at when the bucket count is derived from the input:
@@ -157,7 +160,7 @@ def prepare_graph(
     work_dir = work_dir or new_work_dir(spark, "rank")
     manifest_path = f"{work_dir}/graph/manifest.json"
     if path_exists(spark, manifest_path):
-        return _reopen_graph(spark, work_dir)
+        return _reopen_graph(spark, work_dir, sink_id)
     grow = buckets is None
     buckets = buckets or default_partitions(spark)
     with shuffle_partitions(spark, buckets):
@@ -204,9 +207,9 @@ def _build_graph(spark: SparkSession, edges: DataFrame, sink_id: int | None, buc
     n, links, dangle_sum = int(m["n"]), int(m["links"]), float(m["dangle_sum"])
     max_links = int(m["max_links"])
     vertices_path = f"{graph_dir}/vertices"
-    needed = math.ceil(links / EDGES_PER_BUCKET)
+    needed = math.ceil(max(links, n) / EDGES_PER_BUCKET)
     if grow and needed > buckets:
-        # Too many links per bucket: re-bucket the (much smaller) vertex table
+        # Too many links or vertices per bucket: re-bucket the vertex table
         # and build everything after it with the larger bucket count.
         buckets = needed
         vertices_path = f"{graph_dir}/vertices-{buckets}"
@@ -215,12 +218,12 @@ def _build_graph(spark: SparkSession, edges: DataFrame, sink_id: int | None, buc
                                       "vertices")
     with shuffle_partitions(spark, buckets):
         return _build_edges(spark, e, to_sink, vertices, vertices_path, n, links, dangle_sum, max_links,
-                            buckets, hot_threshold, graph_dir, manifest_path, work_dir)
+                            buckets, hot_threshold, graph_dir, manifest_path, work_dir, sink_id)
 
 
 def _build_edges(spark: SparkSession, e: DataFrame, to_sink, vertices: DataFrame, vertices_path: str, n: int,
                  links: int, dangle_sum: float, max_links: int, buckets: int, hot_threshold: int | None,
-                 graph_dir: str, manifest_path: str, work_dir: str) -> RankGraph:
+                 graph_dir: str, manifest_path: str, work_dir: str, sink_id: int | None) -> RankGraph:
     if hot_threshold is None:
         hot_threshold = max(1, math.ceil(links / buckets))
 
@@ -241,7 +244,8 @@ def _build_edges(spark: SparkSession, e: DataFrame, to_sink, vertices: DataFrame
 
     write_small_text(spark, manifest_path, json.dumps({
         "n": n, "links": links, "dangle_sum": dangle_sum, "hot_threshold": hot_threshold,
-        "hot_sources": hot_sources, "buckets": buckets, "dir": graph_dir, "vertices": vertices_path}))
+        "hot_sources": hot_sources, "buckets": buckets, "dir": graph_dir, "vertices": vertices_path,
+        "sink": sink_id}))
     return RankGraph(vertices, local_edges, hot_edges, n, links, dangle_sum,
                      hot_threshold, hot_sources, buckets, work_dir)
 
@@ -252,8 +256,10 @@ def _hot_edges(spark: SparkSession, graph_dir: str, hot_sources: int) -> DataFra
     return spark.read.parquet(f"{graph_dir}/hot_edges")
 
 
-def _reopen_graph(spark: SparkSession, work_dir: str) -> RankGraph:
+def _reopen_graph(spark: SparkSession, work_dir: str, sink_id: int | None) -> RankGraph:
     m = json.loads(read_small_texts(spark, f"{work_dir}/graph")["manifest.json"])
+    if m["sink"] != sink_id:
+        raise ValueError(f"{work_dir} holds a graph with sink {m['sink']}, not {sink_id}")
     buckets = int(m["buckets"])
     graph_dir = m["dir"]
     vertices = open_bucketed(spark, m["vertices"], VERTEX_DDL, "id", buckets, "vertices")
@@ -275,34 +281,47 @@ def dangling_share(mass: float, n: int, share_scale: int | None) -> float:
     return share
 
 
-def rank_round(graph: RankGraph, ranks: DataFrame, mass: float, variant: Variant) -> DataFrame:
-    """The plan of one round: next ``ranks`` (same columns) from the current ones.
+def edge_flows(graph: RankGraph, ranks: DataFrame, share: Column) -> DataFrame:
+    """``dst, w, mult`` for every distinct edge: the ``share`` that its source sends along each of its links.
 
-    ``ranks`` holds the vertex columns plus ``rank`` and is bucketed by ``id``;
-    ``mass`` is the dangling mass of ``ranks``.
+    ``share`` is an expression over the columns of ``ranks``, which is bucketed by ``id``.
     """
-    d = variant.damping
-    n = max(graph.n, 1)  # an empty graph has no rows to update
-    per_link = F.when(F.col("out_degree") > 0, F.col("rank") / F.col("out_degree"))
-
     # Hash joins: the rank side of each bucket is hashed and the edges stream
     # past it, so neither side is sorted (bucketed scans carry no sort order).
-    sending = ranks.select("id", per_link.alias("w")).hint("shuffle_hash")
+    sending = ranks.select("id", share.alias("w")).hint("shuffle_hash")
     e = graph.local_edges
-    flows = e.join(sending, e.src == sending.id).select("dst", (F.col("w") * F.col("mult")).alias("c"))
+    flows = e.join(sending, e.src == sending.id).select("dst", "w", "mult")
     if graph.hot_sources > 0:
-        hot_w = (ranks.where(F.col("link_degree") > graph.hot_threshold)
-                 .select(F.col("id").alias("hot_id"), per_link.alias("hot_w")))
+        hot = ranks.where(F.col("link_degree") > graph.hot_threshold).select(F.col("id").alias("hot_id"),
+                                                                            share.alias("w"))
         h = graph.hot_edges
-        hot_flows = (h.join(F.broadcast(hot_w), h.src == hot_w.hot_id)
-                     .select("dst", (F.col("hot_w") * F.col("mult")).alias("c")))
-        flows = flows.unionByName(hot_flows)
-    inflow = flows.groupBy("dst").agg(F.sum("c").alias("inflow")).hint("shuffle_hash")
+        flows = flows.unionByName(h.join(F.broadcast(hot), h.src == hot.hot_id).select("dst", "w", "mult"))
+    return flows
+
+
+def rank_round(graph: RankGraph, ranks: DataFrame, mass: float, variant: Variant,
+               seeds: list[int] | None = None) -> DataFrame:
+    """The plan of one round: next ``ranks`` (same columns) from the current ones.
+
+    ``ranks`` holds the vertex columns plus ``rank`` and is bucketed by ``id``;
+    ``mass`` is the dangling mass of ``ranks``. ``previous`` is each vertex's current rank.
+    """
+    d = variant.damping
+    n = max(graph.n, 1)  # an empty graph has no rows to update
+    per_link = F.when(F.col("out_degree") > 0, F.col("rank") / F.col("out_degree"))
+    inflow = (edge_flows(graph, ranks, per_link).groupBy("dst")
+              .agg(F.sum(F.col("w") * F.col("mult")).alias("inflow")).hint("shuffle_hash"))
 
     new_rank = next_rank(F.col("inflow"), F.col("has_in"), n, d, variant.teleport_all,
                          dangling_share(mass, n, variant.share_scale))
+    if seeds:
+        # Jumps and dangling rank go to the seeds alone, in equal shares.
+        back = F.lit(((1 - d) + d * mass) / len(seeds))
+        new_rank = (F.coalesce(F.col("inflow"), F.lit(0.0)) * d
+                    + F.when(F.col("id").isin(seeds), back).otherwise(F.lit(0.0)))
     return (ranks.join(inflow, ranks.id == inflow.dst, "left")
-            .select("id", "out_degree", "link_degree", "dangle_frac", "has_in", new_rank.alias("rank")))
+            .select("id", "out_degree", "link_degree", "dangle_frac", "has_in", new_rank.alias("rank"),
+                    F.col("rank").alias("previous")))
 
 
 def _uniform_start(graph: RankGraph) -> tuple[DataFrame, float]:
@@ -326,9 +345,16 @@ def iterate(
     *,
     start: DataFrame | None = None,
     on_round: Callable[[int, DataFrame], None] | None = None,
+    tolerance: float = 0.0,
+    seeds: list[int] | None = None,
 ) -> RankResult:
     """Run ``rounds`` rounds; each round is written under the graph's work folder.
 
+    Stops early after a round in which the ranks' absolute changes add up to
+    less than ``tolerance``. With ``seeds`` the walk starts at these vertices
+    and always jumps back to them, which ranks vertices by closeness to them;
+    of the variant only the damping then counts.
+
     ``start`` optionally gives initial ``id, rank`` (vertices without a row
     start at 0); otherwise every vertex starts at 1/N. ``on_round(i, ranks)``
     runs after round i is written, e.g. to export it as text state. A round
@@ -340,12 +366,18 @@ def iterate(
     progress_path = f"{graph.work_dir}/progress"
     done = _completed_rounds(spark, progress_path)
     trace: list[tuple[int, float]] = []
+    options = [variant.damping, variant.teleport_all, variant.share_scale, sorted(seeds or [])]
+    if seeds and start is None:
+        start = spark.createDataFrame([(s, 1.0 / len(seeds)) for s in seeds], "id bigint, rank double")
+    for r in done.values():
+        if r["variant"] != options:
+            raise ValueError(f"{graph.work_dir} holds rounds of another variant: {r['variant']}")
     last = max((i for i in done if i <= rounds), default=0)
     resumed = None
     if last > 0:
-        resumed, ranks = open_bucketed_table(spark, done[last][2], RANK_DDL, "id", graph.buckets, f"round_{last}")
-        mass = done[last][1]
-        trace = [(i, done[i][0]) for i in sorted(done) if i <= last]
+        resumed, ranks = open_bucketed_table(spark, done[last]["path"], RANK_DDL, "id", graph.buckets, f"round_{last}")
+        mass = done[last]["mass"]
+        trace = [(i, done[i]["total"]) for i in sorted(done) if i <= last]
     elif start is not None:
         ranks, mass = _given_start(graph, start)
     else:
@@ -357,26 +389,34 @@ def iterate(
     # it. A round is recorded only after its export, and after the first
     # failure nothing further is recorded, so the records always describe an
     # unbroken run of finished rounds.
+    changes = [done[i]["change"] for i in sorted(done) if i <= last]
+    paths = [done[i]["path"] for i in sorted(done) if i <= last]
     bookkeeper = _Bookkeeper(spark, progress_path, on_round, resumed)
     try:
         with shuffle_partitions(spark, graph.buckets):
             for i in range(last + 1, rounds + 1):
+                if changes and changes[-1] < tolerance:
+                    break
                 bookkeeper.raise_if_failed()
                 obs = Observation(f"round_{i}")
-                nxt = rank_round(graph, ranks, mass, variant).observe(
+                nxt = rank_round(graph, ranks, mass, variant, seeds).observe(
                     obs,
                     F.coalesce(F.sum("rank"), F.lit(0.0)).alias("total"),
                     F.coalesce(F.sum(F.col("rank") * F.col("dangle_frac")), F.lit(0.0)).alias("mass"),
+                    F.coalesce(F.sum(F.abs(F.col("rank") - F.col("previous"))), F.lit(0.0)).alias("change"),
                 )
                 round_dir = f"{graph.work_dir}/rounds/round-{i:05d}-{uuid.uuid4().hex[:8]}"
                 name, ranks = write_bucketed_table(nxt, round_dir, "id", graph.buckets, f"round_{i}")
                 total, mass = float(obs.get["total"]), float(obs.get["mass"])
                 trace.append((i, total))
+                changes.append(float(obs.get["change"]))
+                paths.append(round_dir)
                 bookkeeper.submit(i, ranks, name,
-                                  {"round": i, "total": total, "mass": mass, "path": round_dir})
+                                  {"round": i, "total": total, "mass": mass, "path": round_dir, "change": changes[-1],
+                                   "variant": options})
     finally:
         bookkeeper.close()
-    return RankResult(ranks=ranks, trace=trace, rounds_run=rounds)
+    return RankResult(ranks=ranks, trace=trace, rounds_run=len(trace), changes=changes, round_paths=paths)
 
 
 class _Bookkeeper:
@@ -426,13 +466,10 @@ class _Bookkeeper:
                 raise f.exception()
 
 
-def _completed_rounds(spark: SparkSession, progress_path: str) -> dict[int, tuple[float, float, str]]:
+def _completed_rounds(spark: SparkSession, progress_path: str) -> dict[int, dict]:
     # A round's record is written only after its rank table is complete.
-    done = {}
-    for text in read_small_texts(spark, progress_path).values():
-        r = json.loads(text)
-        done[int(r["round"])] = (float(r["total"]), float(r["mass"]), r["path"])
-    return done
+    records = map(json.loads, read_small_texts(spark, progress_path).values())
+    return {int(r["round"]): r for r in records}
 
 
 def rank_edges(

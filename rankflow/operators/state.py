@@ -10,12 +10,12 @@ and list ``[0]``.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankflow.operators.ranking import RankResult, Variant, iterate, prepare_graph
+from rankflow.session import default_partitions, kept_table, new_work_dir
+from rankflow.sources.state_text import LIST_DDL, STATE_DDL, round_text_writer
 
 SINK = 0
 
@@ -96,9 +96,12 @@ def dangling_mass(state: DataFrame, share_scale: int = 10000) -> DataFrame:
 
 def state_edges(state: DataFrame) -> DataFrame:
     """Edges ``src, dst`` of the state's lists; an empty list becomes one edge to the sink."""
-    s = _clean(state)
+    return _list_edges(_clean(state))
+
+
+def _list_edges(clean: DataFrame) -> DataFrame:
     lists = F.when(F.size("neighbors") == 0, F.array(F.lit(SINK).cast("bigint"))).otherwise(F.col("neighbors"))
-    return s.select(F.col("id").alias("src"), F.explode(lists).alias("dst"))
+    return clean.select(F.col("id").alias("src"), F.explode(lists).alias("dst"))
 
 
 def run_state_rounds(
@@ -108,19 +111,29 @@ def run_state_rounds(
     *,
     work_dir: str | None = None,
     buckets: int | None = None,
-    on_round: Callable[[int, DataFrame], None] | None = None,
+    text_dir: str | None = None,
 ) -> tuple[DataFrame, RankResult]:
     """Apply ``rounds`` rounds to saved state; returns ``(id, neighbors, rank)`` and the run.
 
     The vertex set and N are fixed by the first round. Output lists are
-    sorted; a vertex without a row gets ``[]``.
+    sorted; a vertex without a row gets ``[]``. The state is cleaned and
+    written once, bucketed by id, and everything after reads that table. With
+    ``text_dir`` every round is also written there as state lines.
     """
-    s = _clean(state)
-    graph = prepare_graph(state_edges(s), sink_id=SINK, buckets=buckets, work_dir=work_dir)
-    result = iterate(graph, rounds, variant, start=s.select("id", "rank"), on_round=on_round)
-    lists = s.select("id", F.sort_array("neighbors").alias("neighbors"))
-    out = (result.ranks.select("id", "rank").join(lists, "id", "left")
-           .select("id", F.coalesce("neighbors", F.array().cast("array<bigint>")).alias("neighbors"), "rank"))
+    spark = state.sparkSession
+    work_dir = work_dir or new_work_dir(spark, "state")
+    clean = kept_table(spark, work_dir, "clean", STATE_DDL, "id", lambda: (_clean(state), default_partitions(spark)))
+    graph = prepare_graph(_list_edges(clean), sink_id=SINK, buckets=buckets, work_dir=work_dir)
+    empty = F.array().cast("array<bigint>")
+    lists = (graph.vertices.select("id").join(clean.select("id", "neighbors"), "id", "left")
+             .select("id", F.sort_array(F.coalesce("neighbors", empty)).alias("neighbors")))
+    hook = None
+    if text_dir is not None:
+        unsorted = lists
+        lists = kept_table(spark, work_dir, "lists", LIST_DDL, "id", lambda: (unsorted, graph.buckets))
+        hook = round_text_writer(lists, text_dir)
+    result = iterate(graph, rounds, variant, start=clean.select("id", "rank"), on_round=hook)
+    out = result.ranks.select("id", "rank").join(lists, "id").select("id", "neighbors", "rank")
     return out, result
 
 

@@ -24,44 +24,36 @@ from rankflow.sources.tables import read_table
 
 # Order lines of at most this quantity take part in the parts graph.
 LOW_QUANTITY = 10
+# Line numbers of an order that are linked in one task.
+LINES_PER_BLOCK = 10_000
 
 
 def parts_graph(lineitem: DataFrame, max_quantity: float = LOW_QUANTITY,
                 partitions: int | None = None) -> DataFrame:
     """Edges ``src, dst`` from each low-quantity order line to the next one in its order.
 
-    The lines are range-partitioned by ``(order, line number, part)``, so an
-    order with very many lines is split over several tasks instead of one.
-    Within a partition each line links to the next line of its order; where an
-    order continues into the next non-empty partition, the partition's last
-    line links to that partition's first line. The boundary table has one row
-    per partition, so its single-partition window is bounded by the partition
-    count.
+    Orders are cut into blocks of LINES_PER_BLOCK line numbers, so an order
+    with very many lines is split over several tasks. Within a block each line
+    links to the next one; the last line of a block links to the first line of
+    the order's next block.
     """
-    spark = lineitem.sparkSession
-    partitions = partitions or default_partitions(spark)
+    partitions = partitions or default_partitions(lineitem.sparkSession)
     keys = ["l_orderkey", "l_linenumber", "l_partkey"]
     lines = (lineitem.select(*keys, "l_quantity")
              .where((F.col("l_quantity") <= max_quantity)
                     & F.col("l_orderkey").isNotNull()
                     & F.col("l_partkey").isNotNull()
                     & F.col("l_linenumber").isNotNull())
-             .select(*keys))
-    ranged = lines.repartitionByRange(partitions, *keys).withColumn("pid", F.spark_partition_id())
-    part = (F.col("l_partkey") + 1).cast("bigint")
-
-    within = Window.partitionBy("pid", "l_orderkey").orderBy("l_linenumber", "l_partkey")
-    inner = (ranged.select(part.alias("src"), F.lead(part).over(within).alias("dst"))
-             .where(F.col("dst").isNotNull()))
-
-    line = F.struct(*keys)
-    ends = ranged.groupBy("pid").agg(F.min(line).alias("first"), F.max(line).alias("last"))
-    following = Window.orderBy("pid")
-    bridges = (ends.select("last", F.lead("first").over(following).alias("next"))
-               .where(F.col("next.l_orderkey") == F.col("last.l_orderkey"))
-               .select((F.col("last.l_partkey") + 1).cast("bigint").alias("src"),
-                       (F.col("next.l_partkey") + 1).cast("bigint").alias("dst")))
-    return inner.unionByName(bridges)
+             .select("l_orderkey", F.floor(F.col("l_linenumber") / LINES_PER_BLOCK).alias("block"), "l_linenumber",
+                     (F.col("l_partkey") + 1).cast("bigint").alias("part"))
+             .repartition(partitions, "l_orderkey", "block"))
+    within = Window.partitionBy("l_orderkey", "block").orderBy("l_linenumber", "part")
+    inner = lines.select(F.col("part").alias("src"), F.lead("part").over(within).alias("dst"))
+    line = F.struct("l_linenumber", "part")
+    ends = lines.groupBy("l_orderkey", "block").agg(F.min(line).alias("first"), F.max(line).alias("last"))
+    following = Window.partitionBy("l_orderkey").orderBy("block")
+    bridges = ends.select(F.col("last.part").alias("src"), F.lead("first.part").over(following).alias("dst"))
+    return inner.unionByName(bridges).where(F.col("dst").isNotNull())
 
 
 def trade_graph(orders: DataFrame, lineitem: DataFrame) -> DataFrame:

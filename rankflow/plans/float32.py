@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rankflow.operators.generate import chain_edges
-from rankflow.operators.ranking import RankGraph, prepare_graph
+from rankflow.operators.ranking import RankGraph, edge_flows, prepare_graph
 from rankflow.plans.pipelines import spec_lines
 from rankflow.session import new_work_dir, shuffle_partitions, write_bucketed
 from rankflow.sources.rank_text import TOTAL_LABEL
@@ -66,11 +66,9 @@ def float32_round(graph: RankGraph, ranks: DataFrame, sink_mass: float) -> DataF
     """Next ``ranks`` under the job's mixed arithmetic; ``sink_mass`` is the current rank into the sink."""
     n = graph.n
     d32 = F.lit(DAMPING_F).cast("float")
-    sending = ranks.select("id", _share(F.col("rank"), F.col("out_degree")).alias("w")).hint("shuffle_hash")
-    e = graph.local_edges
-    flows = e.join(sending, e.src == sending.id).select(
-        "dst", (_d(F.col("w")) * F.col("mult")).alias("c"))
-    inflow = flows.groupBy("dst").agg(_f(F.sum("c")).alias("inflow")).hint("shuffle_hash")
+    flows = edge_flows(graph, ranks, _share(F.col("rank"), F.col("out_degree")))
+    inflow = (flows.groupBy("dst").agg(_f(F.sum(_d(F.col("w")) * F.col("mult"))).alias("inflow"))
+              .hint("shuffle_hash"))
     teleport = _f(_d(_f(F.lit(1.0) - _d(d32))) / F.lit(float(n)))
     reached = _f(_d(teleport) + _d(_f(_d(d32) * _d(F.col("inflow")))))
     base = F.when(F.col("inflow").isNotNull(), _float_text_as_double(reached)).otherwise(F.lit(0.0))

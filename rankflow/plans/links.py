@@ -12,16 +12,27 @@ under the session's shared working folder.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankflow.operators import graph as g
-from rankflow.operators.ranking import LOSSY, STANDARD, UNDAMPED, RankResult, Variant, rank_edges, trace_frame
-from rankflow.session import default_partitions, new_work_dir, write_bucketed
+from rankflow.operators.ranking import (
+    LOSSY,
+    STANDARD,
+    UNDAMPED,
+    RankGraph,
+    RankResult,
+    Variant,
+    iterate,
+    prepare_graph,
+    trace_frame,
+)
+from rankflow.session import free_path, kept_table, new_work_dir
 from rankflow.sources.edge_text import read_edge_text, write_edge_text
 from rankflow.sources.rank_text import read_rank_text, read_total_text, total_frame, write_rank_text, write_total_text
-from rankflow.sources.state_text import write_round_text, write_state_text
+from rankflow.sources.state_text import LIST_DDL, round_text_writer, write_state_text
 from rankflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -87,17 +98,10 @@ def initial_state(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return state
 
 
-def _state_writer(lists: DataFrame, state_dir: str):
-    """A per-round hook writing ``rank`` tables joined with ``lists`` as state text."""
-    def write(i: int, ranks: DataFrame) -> None:
-        write_round_text(lists, ranks, f"{state_dir}/round-{i:02d}")
-    return write
-
-
-def _closed_lists(edges: DataFrame, buckets: int, work_dir: str) -> DataFrame:
-    """Sorted out-lists, ``[sink]`` for dangling vertices, bucketed like the rank tables."""
-    lists = g.initial_state(edges, SINK).select("id", "neighbors")
-    return write_bucketed(lists.repartition(buckets, "id"), f"{work_dir}/lists", "id", buckets, "lists")
+def closed_lists(edges: DataFrame, graph: RankGraph) -> DataFrame:
+    """Sorted out-lists, ``[sink]`` for dangling vertices, bucketed like the graph's rank tables; built once per run."""
+    return kept_table(edges.sparkSession, graph.work_dir, "lists", LIST_DDL, "id",
+                      lambda: (g.initial_state(edges, SINK).select("id", "neighbors"), graph.buckets))
 
 
 def rank_links(
@@ -109,16 +113,16 @@ def rank_links(
     work_dir: str | None = None,
     write_state_rounds: bool = False,
     buckets: int | None = None,
+    tolerance: float = 0.0,
 ) -> RankResult:
     """Rank the crawl graph. Each round's rank table stays in ``work_dir`` for a restart;
     with ``write_state_rounds`` each round is also written as state text lines."""
     work_dir = work_dir or new_work_dir(spark, "links-rank")
     edges = crawl_links(spark, data_dir)
-    hook = None
-    if write_state_rounds:
-        b = buckets or default_partitions(spark)
-        hook = _state_writer(_closed_lists(edges, b, work_dir), f"{work_dir}/state")
-    result = rank_edges(edges, rounds, variant, work_dir=work_dir, buckets=buckets, on_round=hook)
+    graph = prepare_graph(edges, buckets=buckets, work_dir=work_dir)
+    hook = round_text_writer(closed_lists(edges, graph), f"{work_dir}/state") if write_state_rounds else None
+    result = iterate(graph, rounds, variant, on_round=hook, tolerance=tolerance)
+    result.ranks = result.ranks.select("id", "rank")
     for i, total in result.trace:
         log.info("total rank after round %d: %r", i, total)
     return result
@@ -128,8 +132,9 @@ def standard_ranks(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Standard ranks of the crawl graph, written as ``(id,rank)`` lines and read back."""
     out_dir = out_dir or new_work_dir(spark, "standard-ranks")
     result = rank_links(spark, data_dir, STANDARD, work_dir=f"{out_dir}/run")
-    write_rank_text(result.ranks, f"{out_dir}/ranks")
-    return read_rank_text(spark, f"{out_dir}/ranks")
+    ranks = free_path(spark, f"{out_dir}/ranks")
+    write_rank_text(result.ranks, ranks)
+    return read_rank_text(spark, ranks)
 
 
 def undamped_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,8 +172,9 @@ def lossy_total(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Ten lossy rounds with per-round state text, then the ``final PR`` total line."""
     out_dir = out_dir or new_work_dir(spark, "lossy-total")
     result = rank_links(spark, data_dir, LOSSY, work_dir=out_dir, write_state_rounds=True)
-    write_total_text(total_frame(result.ranks), f"{out_dir}/total")
-    return read_total_text(spark, f"{out_dir}/total")
+    total = free_path(spark, f"{out_dir}/total")
+    write_total_text(total_frame(result.ranks), total)
+    return read_total_text(spark, total)
 
 
 def configured_ranks(
@@ -183,6 +189,45 @@ def configured_ranks(
     return rank_links(spark, data_dir, Variant(damping, teleport_all, share_scale), rounds).ranks
 
 
+def converged_ranks(spark: SparkSession, data_dir: str, tolerance: float = 1e-6, max_rounds: int = 100) -> DataFrame:
+    """Standard ranks of the crawl graph, iterated until they hardly move.
+
+    Stops after the first round in which the ranks' absolute changes add up to
+    less than ``tolerance``, or after ``max_rounds``; ``rounds`` and
+    ``converged`` say which.
+    """
+    if tolerance <= 0 or max_rounds < 1:
+        raise ValueError("need tolerance > 0 and max_rounds >= 1")
+    result = rank_links(spark, data_dir, STANDARD, max_rounds, tolerance=tolerance)
+    return result.ranks.select("id", "rank", F.lit(result.rounds_run).alias("rounds"),
+                               F.lit(result.changes[-1] < tolerance).alias("converged"))
+
+
+def seeded_ranks(spark: SparkSession, data_dir: str, seeds: list[int] | None = None, rounds: int = 10) -> DataFrame:
+    """How close each page is to the ``seeds``: ranks of a walk that always returns to them.
+
+    By default the seed is the page that most links enter, the lowest id on ties.
+    """
+    edges = crawl_links(spark, data_dir)
+    if seeds is None:
+        seeds = [r["id"] for r in g.in_degrees(edges).orderBy(F.desc("in_degree"), "id").limit(1).collect()]
+    graph = prepare_graph(edges, work_dir=new_work_dir(spark, "seeded-ranks"))
+    if graph.n and graph.vertices.where(F.col("id").isin(seeds)).count() != len(set(seeds)):
+        raise ValueError("a seed is not a page of the graph")
+    return iterate(graph, rounds, STANDARD, seeds=sorted(set(seeds))).ranks.select("id", "rank")
+
+
+def rank_changes(spark: SparkSession, data_dir: str, rounds: int = 10) -> DataFrame:
+    """``iteration, id, change``: how far each page's standard rank moved in every round."""
+    if rounds < 1:
+        raise ValueError("need rounds >= 1")
+    paths = rank_links(spark, data_dir, STANDARD, rounds).round_paths
+    tables = [spark.read.parquet(path).select(F.lit(i).alias("iteration"), "id",
+                                              (F.col("rank") - F.col("previous")).alias("change"))
+              for i, path in enumerate(paths, 1)]
+    return reduce(DataFrame.unionByName, tables)
+
+
 def edge_lines_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the links as headerless ``src,dst`` lines and read the folder back."""
     out_dir = out_dir or new_work_dir(spark, "edge-lines")

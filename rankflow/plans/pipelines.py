@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from rankflow.operators.generate import chain_edges, chain_graph
 from rankflow.operators.graph import filter_vertices, initial_state, with_sink_row
 from rankflow.operators.ranking import LOSSY, STANDARD, UNDAMPED, iterate, prepare_graph, rank_edges
+from rankflow.plans.links import closed_lists
 from rankflow.plans.state_jobs import run_rounds_with_state
-from rankflow.session import default_partitions, new_work_dir, write_bucketed
-from rankflow.sources.edge_text import ingest_edge_lines, write_edge_text
+from rankflow.session import free_path, new_work_dir
+from rankflow.sources.edge_text import first_deliveries, ingest_edge_lines, write_classified, write_edge_text
 from rankflow.sources.rank_text import read_rank_text, read_total_text, total_frame, write_rank_text, write_total_text
 from rankflow.sources.spec_text import parse_spec_lines
-from rankflow.sources.state_text import read_state_text, write_round_text, write_state_text
+from rankflow.sources.state_text import read_state_text, round_text_writer, write_state_text
 from rankflow.sources.tables import read_table
 
 SINK = 0
@@ -39,6 +40,13 @@ def edge_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "link_lines").select("file_name", "line_no", "landed_at", "line")
 
 
+def _total_line(ranks: DataFrame, out_dir: str) -> DataFrame:
+    """The labelled total of ``ranks``, written as one text line and read back."""
+    path = free_path(ranks.sparkSession, f"{out_dir}/total")
+    write_total_text(total_frame(ranks), path)
+    return read_total_text(ranks.sparkSession, path)
+
+
 def usable_specs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """``spec_file, line_no, k`` of every usable spec line; the quarantine goes to ``out_dir/rejects``."""
     out_dir = out_dir or new_work_dir(spark, "spec-parse")
@@ -58,10 +66,11 @@ def generate_edge_files(specs: DataFrame, out_dir: str) -> DataFrame:
     Rejected spec lines go to ``out_dir/rejects``. Returns the generated
     edges with the spec line each came from.
     """
+    spark = specs.sparkSession
     valid, rejects = parse_spec_lines(specs)
-    rejects.write.mode("error").parquet(f"{out_dir}/rejects")
+    rejects.write.mode("error").parquet(free_path(spark, f"{out_dir}/rejects"))
     edges = chain_edges(valid)
-    write_edge_text(edges, f"{out_dir}/edges")
+    write_edge_text(edges, free_path(spark, f"{out_dir}/edges"))
     return edges
 
 
@@ -81,25 +90,18 @@ def lossy_specs_total(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or new_work_dir(spark, "specs-lossy")
     # Regenerating the chains is cheaper than parsing the written lines back.
     edges = generate_edge_files(spec_lines(spark, data_dir), out_dir).select("src", "dst")
-    buckets = default_partitions(spark)
-    lists = write_bucketed(initial_state(edges, SINK).select("id", "neighbors").repartition(buckets, "id"),
-                           f"{out_dir}/lists", "id", buckets, "lists")
-
-    def write_round(i: int, ranks: DataFrame) -> None:
-        write_round_text(lists, ranks, f"{out_dir}/state/round-{i:02d}")
-
-    graph = prepare_graph(edges, sink_id=SINK, work_dir=f"{out_dir}/run", buckets=buckets)
+    graph = prepare_graph(edges, sink_id=SINK, work_dir=f"{out_dir}/run")
     if graph.n == 0:
         raise ValueError("no usable spec line")
-    result = iterate(graph, ROUNDS, LOSSY, on_round=write_round)
-    write_total_text(total_frame(result.ranks), f"{out_dir}/total")
-    return read_total_text(spark, f"{out_dir}/total")
+    result = iterate(graph, ROUNDS, LOSSY,
+                     on_round=round_text_writer(closed_lists(edges, graph), f"{out_dir}/state"))
+    return _total_line(result.ranks, out_dir)
 
 
 def edge_files_to_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Graph-building entry point: validate edge lines, write the starting state as text, read it back."""
     out_dir = out_dir or new_work_dir(spark, "build-state")
-    edges, _ = ingest_edge_lines(edge_lines(spark, data_dir), f"{out_dir}/ingest")
+    edges, _ = ingest_edge_lines(edge_lines(spark, data_dir), free_path(spark, f"{out_dir}/ingest"))
     write_state_text(initial_state(edges.select("src", "dst"), SINK), f"{out_dir}/state")
     state, _ = read_state_text(spark, f"{out_dir}/state")
     return state
@@ -108,20 +110,57 @@ def edge_files_to_state(spark: SparkSession, data_dir: str, out_dir: str | None
 def edge_files_standard_ranks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate edge lines, rank them (standard, 0 as sink) and write ``(id,rank)`` lines."""
     out_dir = out_dir or new_work_dir(spark, "edge-files-ranks")
-    edges, _ = ingest_edge_lines(edge_lines(spark, data_dir), f"{out_dir}/ingest")
+    edges, _ = ingest_edge_lines(edge_lines(spark, data_dir), free_path(spark, f"{out_dir}/ingest"))
     result = rank_edges(edges.select("src", "dst"), ROUNDS, STANDARD, sink_id=SINK, work_dir=f"{out_dir}/run")
     write_rank_text(result.ranks, f"{out_dir}/ranks")
     return read_rank_text(spark, f"{out_dir}/ranks")
 
 
+def rank_edge_folder(spark: SparkSession, in_dir: str, out_dir: str) -> DataFrame:
+    """Standard ranks of all ``src,dst`` text files below ``in_dir``, with 0 as the sink.
+
+    Bad lines go to ``out_dir/ingest`` with the name of their file and the
+    reason; the ranks are written to ``out_dir/ranks`` as ``(id,rank)`` lines
+    and read back. Lines end at LF, CR or CRLF.
+    """
+    lines = (spark.read.option("recursiveFileLookup", "true").text(in_dir)
+             .select(F.col("_metadata.file_path").alias("file_name"), F.lit(None).cast("bigint").alias("line_no"),
+                     F.col("value").alias("line"), F.lit(None).cast("timestamp").alias("first_landed_at")))
+    edges = write_classified(lines, free_path(spark, f"{out_dir}/ingest"))[0]
+    result = rank_edges(edges.select("src", "dst"), ROUNDS, STANDARD, sink_id=SINK, work_dir=f"{out_dir}/run")
+    ranks = free_path(spark, f"{out_dir}/ranks")
+    write_rank_text(result.ranks, ranks)
+    return read_rank_text(spark, ranks)
+
+
+def edge_files_rank_refresh(spark: SparkSession, data_dir: str, landed_since: str = "2026-10-25T00:00:00Z",
+                            out_dir: str | None = None) -> DataFrame:
+    """Ranks before and after the edge files that landed at ``landed_since`` or later: ``id, old_rank, new_rank``.
+
+    The edges that landed earlier are ranked and the ranking saved. The refresh
+    starts from it, scaled to the new number of vertices; new vertices start
+    at 1/N.
+    """
+    out_dir = out_dir or new_work_dir(spark, "rank-refresh")
+    landed = write_classified(first_deliveries(edge_lines(spark, data_dir)), free_path(spark, f"{out_dir}/ingest"))[0]
+    earlier = landed.where(F.col("first_landed_at") < F.lit(landed_since).cast("timestamp")).select("src", "dst")
+    before = prepare_graph(earlier, sink_id=SINK, work_dir=f"{out_dir}/before")
+    old = iterate(before, ROUNDS, STANDARD).ranks.select("id", F.col("rank").alias("old_rank"))
+    after = prepare_graph(landed.select("src", "dst"), sink_id=SINK, work_dir=f"{out_dir}/after")
+    n = max(after.n, 1)
+    start = after.vertices.select("id").join(old, "id", "left").select(
+        "id", F.coalesce(F.col("old_rank") * (before.n / n), F.lit(1.0 / n)).alias("rank"))
+    new = iterate(after, ROUNDS, STANDARD, start=start).ranks.select("id", F.col("rank").alias("new_rank"))
+    return new.join(old, "id", "left").select("id", "old_rank", "new_rank")
+
+
 def edge_files_lossy_total(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The batch stages on landed edge files: build state, ten lossy rounds, total line."""
     out_dir = out_dir or new_work_dir(spark, "edge-files-lossy")
-    edges, _ = ingest_edge_lines(edge_lines(spark, data_dir), f"{out_dir}/ingest")
+    edges, _ = ingest_edge_lines(edge_lines(spark, data_dir), free_path(spark, f"{out_dir}/ingest"))
     state = initial_state(edges.select("src", "dst"), SINK)
     final = run_rounds_with_state(state, ROUNDS, LOSSY, out_dir)
-    write_total_text(total_frame(final), f"{out_dir}/total")
-    return read_total_text(spark, f"{out_dir}/total")
+    return _total_line(final, out_dir)
 
 
 def edge_parse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -163,8 +202,7 @@ def chain_total(spark: SparkSession, k: int, out_dir: str | None = None) -> Data
     sink, and the ``final PR`` total written as one line and read back."""
     out_dir = out_dir or new_work_dir(spark, "chain-total")
     result = rank_edges(chain_graph(spark, k), ROUNDS, LOSSY, sink_id=SINK, work_dir=f"{out_dir}/run")
-    write_total_text(total_frame(result.ranks), f"{out_dir}/total")
-    return read_total_text(spark, f"{out_dir}/total")
+    return _total_line(result.ranks, out_dir)
 
 
 def graph_from_specs(spark: SparkSession, path: str) -> DataFrame:

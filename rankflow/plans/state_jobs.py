@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from rankflow.operators import state as st
 from rankflow.operators.ranking import LOSSY, STANDARD, UNDAMPED, Variant
-from rankflow.session import default_partitions, new_work_dir, open_bucketed, path_exists, write_bucketed
+from rankflow.session import new_work_dir
 from rankflow.sources.rank_text import read_rank_text, read_total_text, total_frame, write_rank_text, write_total_text
 from rankflow.sources.state_text import (
     parse_state_lines,
     read_state_text,
-    write_round_text,
     write_state_text,
 )
 from rankflow.sources.tables import read_table
@@ -99,23 +98,6 @@ def rank_id_filter(spark: SparkSession, data_dir: str, max_id: int = DEFAULT_MAX
     return ranks.where(F.col("id") <= max_id)
 
 
-def _round_text_writer(lists: DataFrame, state_dir: str):
-    def write(i: int, ranks: DataFrame) -> None:
-        write_round_text(lists, ranks, f"{state_dir}/round-{i:02d}")
-    return write
-
-
-def _bucketed_lists(state: DataFrame, work_dir: str, buckets: int) -> DataFrame:
-    """Sorted lists of every vertex of a state run ([] without a row), bucketed by id."""
-    s = st.distinct_state(state).select(
-        "id", F.sort_array(F.coalesce("neighbors", F.array().cast("array<bigint>"))).alias("neighbors"))
-    named = (s.select(F.explode("neighbors").alias("id")).where(F.col("id") != st.SINK)
-             .join(s.select("id"), "id", "left_anti").distinct()
-             .select("id", F.array().cast("array<bigint>").alias("neighbors")))
-    return write_bucketed(s.unionByName(named).repartition(buckets, "id"), f"{work_dir}/lists", "id",
-                          buckets, "lists")
-
-
 def run_rounds_with_state(
     state: DataFrame,
     rounds: int,
@@ -128,16 +110,7 @@ def run_rounds_with_state(
     rerun with the same ``work_dir`` continues after the last finished round.
     The input is only read.
     """
-    spark = state.sparkSession
-    buckets = default_partitions(spark)
-    if path_exists(spark, f"{work_dir}/lists/_SUCCESS"):
-        lists = open_bucketed(spark, f"{work_dir}/lists", "id BIGINT, neighbors ARRAY<BIGINT>", "id", buckets,
-                              "lists")
-    else:
-        lists = _bucketed_lists(state, work_dir, buckets)
-    out, _ = st.run_state_rounds(state, rounds, variant, work_dir=f"{work_dir}/run", buckets=buckets,
-                                 on_round=_round_text_writer(lists, f"{work_dir}/state"))
-    return out
+    return st.run_state_rounds(state, rounds, variant, work_dir=f"{work_dir}/run", text_dir=f"{work_dir}/state")[0]
 
 
 def standard_resume(spark: SparkSession, data_dir: str, rounds: int = 10,
@@ -159,27 +132,15 @@ def resume_lossy(spark: SparkSession, data_dir: str, completed: int = 7, total_r
     """Continue a lossy run whose saved text state ends after round ``completed``.
 
     Runs the ``total_rounds - completed`` missing rounds; with none missing
-    the parsed state is returned (lists sorted).
+    the parsed state is returned.
     """
     if not 0 <= completed <= total_rounds:
         raise ValueError("need 0 <= completed <= total_rounds")
     state = parse_state_lines(state_lines(spark, data_dir))[0]
     if completed == total_rounds:
-        return state.select("id", F.sort_array("neighbors").alias("neighbors"), "rank")
+        return state
     work_dir = work_dir or new_work_dir(spark, "resume-lossy")
-    return run_rounds_with_state(_written(state, f"{work_dir}/parsed"), total_rounds - completed, LOSSY, work_dir)
-
-
-def _written(state: DataFrame, path: str) -> DataFrame:
-    """Parsed state written once (or reused from an earlier attempt) and read back.
-
-    A run reads its input state three times (lists, edges, start ranks);
-    reading the parsed rows avoids parsing the text three times.
-    """
-    spark = state.sparkSession
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        state.write.mode("error").parquet(path)
-    return spark.read.parquet(path)
+    return run_rounds_with_state(state, total_rounds - completed, LOSSY, work_dir)
 
 
 def lossy_state_round(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -188,7 +149,7 @@ def lossy_state_round(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or new_work_dir(spark, "lossy-round")
     state, rejects = parse_state_lines(state_lines(spark, data_dir))
     rejects.write.mode("error").parquet(f"{out_dir}/rejects")
-    return run_rounds_with_state(_written(state, f"{out_dir}/parsed"), 1, LOSSY, out_dir)
+    return run_rounds_with_state(state, 1, LOSSY, out_dir)
 
 
 def state_total_line(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,12 +8,16 @@ there survives the loss of any executor and doubles as resumable state.
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Ends the names of records that are still being written.
+UNFINISHED = ".unfinished"
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared working folder of this session (``spark.checkpoint.dir``)."""
@@ -121,13 +125,42 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_small_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file (run bookkeeping) straight through the file system."""
+    """Write a small record of a run. It appears under its name only when it is complete."""
     fs, p = _fs_path(spark, path)
-    out = fs.create(p, True)
+    unfinished = _fs_path(spark, f"{path}.{uuid.uuid4().hex[:12]}{UNFINISHED}")[1]
+    out = fs.create(unfinished, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if not fs.rename(unfinished, p):
+        raise OSError(f"cannot write {path}")
+
+
+def free_path(spark: SparkSession, path: str) -> str:
+    """``path``, or a new name beside it where an earlier attempt has left something."""
+    return f"{path}-{uuid.uuid4().hex[:12]}" if path_exists(spark, path) else path
+
+
+def kept_table(spark: SparkSession, work_dir: str, name: str, schema_ddl: str, key: str,
+               build: Callable[[], tuple[DataFrame, int]]) -> DataFrame:
+    """A bucketed table of a run that is built once and reopened by later attempts.
+
+    ``build`` returns the rows and their bucket count. They go to a fresh
+    folder; a record written last names the folder and the count, so a table
+    that a stopped attempt left half-written is never used.
+    """
+    records = read_small_texts(spark, f"{work_dir}/tables")
+    if f"{name}.json" in records:
+        saved = json.loads(records[f"{name}.json"])
+        return open_bucketed(spark, saved["path"], schema_ddl, key, saved["buckets"], name)
+    df, buckets = build()
+    if buckets != default_partitions(spark):
+        df = df.repartition(buckets, key)
+    path = f"{work_dir}/{name}-{uuid.uuid4().hex[:12]}"
+    table = write_bucketed(df, path, key, buckets, name)
+    write_small_text(spark, f"{work_dir}/tables/{name}.json", json.dumps({"path": path, "buckets": buckets}))
+    return table
 
 
 def read_small_texts(spark: SparkSession, folder: str) -> dict[str, str]:
@@ -138,7 +171,7 @@ def read_small_texts(spark: SparkSession, folder: str) -> dict[str, str]:
     jvm = spark.sparkContext._jvm
     found = {}
     for status in fs.listStatus(p):
-        if status.isFile():
+        if status.isFile() and not status.getPath().getName().endswith(UNFINISHED):
             stream = fs.open(status.getPath())
             try:
                 data = jvm.org.apache.commons.io.IOUtils.toByteArray(stream)

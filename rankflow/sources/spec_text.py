@@ -22,9 +22,9 @@ def classify_spec_lines(specs: DataFrame) -> DataFrame:
     """Add ``k`` and ``reason`` (null for usable lines) to rows with a ``line``."""
     line = F.col("line")
     digits = F.regexp_replace(line, r"^\+", "")
-    k = F.when(line.rlike(r"^\+?[0-9]+$"), digits.try_cast("bigint"))
+    k = F.when(line.rlike(r"^\+?[0-9]+\z"), digits.try_cast("bigint"))
     reason = (F.when(line == "", F.lit(REASON_EMPTY))
-              .when(~line.rlike(r"^\+?[0-9]+$"), F.lit(REASON_NOT_NUMBER))
+              .when(~line.rlike(r"^\+?[0-9]+\z"), F.lit(REASON_NOT_NUMBER))
               .when(k.isNull() | (k < 1) | (k > MAX_K), F.lit(REASON_RANGE)))
     return specs.select("*", F.when(reason.isNull(), k).alias("k"), reason.alias("reason"))
 

@@ -14,11 +14,16 @@ and all its lines are quarantined.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankflow.functions import ascii_digits, digits_to_long, double_text, finite_decimal
-from rankflow.session import path_exists
+from rankflow.session import free_path, path_exists
+
+LIST_DDL = "id BIGINT, neighbors ARRAY<BIGINT>"
+STATE_DDL = LIST_DDL + ", rank DOUBLE"
 
 REASON_BLANK = "blank line"
 REASON_TAB = "not exactly one tab"
@@ -93,11 +98,20 @@ def write_round_text(lists: DataFrame, ranks: DataFrame, path: str) -> None:
     """Write one round's state (``lists`` joined with ``ranks`` on id) as text lines.
 
     A round whose text is already complete (a restart after the text was
-    written) is left as it is; the rows would be the same.
+    written) is left as it is; the rows would be the same. What a stopped
+    attempt left half-written stays, and the text goes to a new folder beside it.
     """
-    if path_exists(ranks.sparkSession, f"{path}/_SUCCESS"):
+    spark = ranks.sparkSession
+    if path_exists(spark, f"{path}/_SUCCESS"):
         return
-    state_line_text(lists.join(ranks.select("id", "rank"), "id")).write.mode("error").text(path)
+    # Both tables have the same buckets; the narrow ranks are hashed and the long lists stream past them unsorted.
+    narrow = ranks.select("id", "rank").hint("shuffle_hash")
+    state_line_text(lists.join(narrow, "id")).write.mode("error").text(free_path(spark, path))
+
+
+def round_text_writer(lists: DataFrame, state_dir: str) -> Callable[[int, DataFrame], None]:
+    """A per-round hook that writes ``state_dir/round-NN`` from ``lists`` and the round's ranks."""
+    return lambda i, ranks: write_round_text(lists, ranks, f"{state_dir}/round-{i:02d}")
 
 
 def read_state_text(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
