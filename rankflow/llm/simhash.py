@@ -185,6 +185,6 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     Repeated rows of one id become one row. Documents without an id cannot be
     named as copies and all stay.
     """
-    kept = (near_duplicates(docs).where(F.col("id") == F.col("component")).select("id").distinct())
-    named = docs.join(kept, F.col("doc_id") == F.col("id"), "left_semi").dropDuplicates(["doc_id"])
+    kept = near_duplicates(docs).where(F.col("id") == F.col("component")).select("id").distinct()
+    named = docs.join(kept, docs["doc_id"] == kept["id"], "left_semi").dropDuplicates(["doc_id"])
     return named.unionByName(docs.where(F.col("doc_id").isNull()))

@@ -103,7 +103,8 @@ def test_near_duplicates_against_all_pairs(spark, monkeypatch):
 
 
 def test_one_document_of_each_group_stays(spark):
-    docs = texts(spark, ["a b c", "a b c", "other words here", "kept without id", "other words here"], [4, 2, 7, None, 7])
+    docs = texts(spark, ["a b c", "a b c", "other words here", "kept without id", "other words here"],
+                 [4, 2, 7, None, 7]).withColumn("id", F.lit(1)).withColumn("fp", F.lit(2))
     kept = simhash.one_of_each_group(docs)
     assert kept.columns == docs.columns
     assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == [
