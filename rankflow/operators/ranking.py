@@ -54,14 +54,11 @@ from rankflow.functions.rank import next_rank
 from rankflow.session import (
     default_partitions,
     shuffle_partitions,
-    forget_table,
     new_work_dir,
     open_bucketed,
-    open_bucketed_table,
     path_exists,
     read_small_texts,
     write_bucketed,
-    write_bucketed_table,
     write_small_text,
 )
 
@@ -373,9 +370,8 @@ def iterate(
         if r["variant"] != options:
             raise ValueError(f"{graph.work_dir} holds rounds of another variant: {r['variant']}")
     last = max((i for i in done if i <= rounds), default=0)
-    resumed = None
     if last > 0:
-        resumed, ranks = open_bucketed_table(spark, done[last]["path"], RANK_DDL, "id", graph.buckets, f"round_{last}")
+        ranks = open_bucketed(spark, done[last]["path"], RANK_DDL, "id", graph.buckets, f"round_{last}")
         mass = done[last]["mass"]
         trace = [(i, done[i]["total"]) for i in sorted(done) if i <= last]
     elif start is not None:
@@ -383,15 +379,14 @@ def iterate(
     else:
         ranks, mass = _uniform_start(graph)
 
-    # Per-round bookkeeping (the on_round export, the progress record, releasing
-    # the catalog entry of the round before) runs in order on one background
+    # Per-round bookkeeping (the on_round export and the progress record) runs in order on one background
     # thread, overlapping with the next round's Spark job, which needs none of
     # it. A round is recorded only after its export, and after the first
     # failure nothing further is recorded, so the records always describe an
     # unbroken run of finished rounds.
     changes = [done[i]["change"] for i in sorted(done) if i <= last]
     paths = [done[i]["path"] for i in sorted(done) if i <= last]
-    bookkeeper = _Bookkeeper(spark, progress_path, on_round, resumed)
+    bookkeeper = _Bookkeeper(spark, progress_path, on_round)
     try:
         with shuffle_partitions(spark, graph.buckets):
             for i in range(last + 1, rounds + 1):
@@ -406,12 +401,12 @@ def iterate(
                     F.coalesce(F.sum(F.abs(F.col("rank") - F.col("previous"))), F.lit(0.0)).alias("change"),
                 )
                 round_dir = f"{graph.work_dir}/rounds/round-{i:05d}-{uuid.uuid4().hex[:8]}"
-                name, ranks = write_bucketed_table(nxt, round_dir, "id", graph.buckets, f"round_{i}")
+                ranks = write_bucketed(nxt, round_dir, "id", graph.buckets, f"round_{i}")
                 total, mass = float(obs.get["total"]), float(obs.get["mass"])
                 trace.append((i, total))
                 changes.append(float(obs.get["change"]))
                 paths.append(round_dir)
-                bookkeeper.submit(i, ranks, name,
+                bookkeeper.submit(i, ranks,
                                   {"round": i, "total": total, "mass": mass, "path": round_dir, "change": changes[-1],
                                    "variant": options})
     finally:
@@ -423,32 +418,28 @@ class _Bookkeeper:
     """Runs the per-round export and records in order on one background thread."""
 
     def __init__(self, spark: SparkSession, progress_path: str,
-                 on_round: Callable[[int, DataFrame], None] | None, previous: str | None = None) -> None:
+                 on_round: Callable[[int, DataFrame], None] | None) -> None:
         self._spark = spark
         self._progress_path = progress_path
         self._on_round = on_round
         self._pool = ThreadPoolExecutor(max_workers=1, thread_name_prefix="rankflow-rounds")
         self._futures = []
         self._failed = threading.Event()
-        self._previous = previous
 
-    def submit(self, i: int, ranks: DataFrame, name: str, record: dict) -> None:
+    def submit(self, i: int, ranks: DataFrame, record: dict) -> None:
         if self._on_round is None:
             # Only records to write: cheap enough to do in line.
-            self._finish(i, ranks, name, record)
+            self._finish(i, ranks, record)
             return
-        self._futures.append(self._pool.submit(self._finish, i, ranks, name, record))
+        self._futures.append(self._pool.submit(self._finish, i, ranks, record))
 
-    def _finish(self, i: int, ranks: DataFrame, name: str, record: dict) -> None:
+    def _finish(self, i: int, ranks: DataFrame, record: dict) -> None:
         if self._failed.is_set():
             return
         try:
             if self._on_round is not None:
                 self._on_round(i, ranks)
             write_small_text(self._spark, f"{self._progress_path}/round-{i:05d}.json", json.dumps(record))
-            if self._previous is not None:
-                forget_table(self._spark, self._previous)
-            self._previous = name
         except BaseException:
             self._failed.set()
             raise

@@ -86,6 +86,11 @@ def _java_float(x: float) -> float:
 
 def float32_total(edges: DataFrame, rounds: int = ROUNDS, work_dir: str | None = None) -> float:
     """Total rank after ``rounds`` rounds of the mixed-arithmetic lossy run (0 is the sink)."""
+    return float32_ranks(edges, rounds, work_dir)[1]
+
+
+def float32_ranks(edges: DataFrame, rounds: int = ROUNDS, work_dir: str | None = None) -> tuple[DataFrame, float]:
+    """``id, rank`` after ``rounds`` rounds of the mixed-arithmetic lossy run, and their total."""
     spark = edges.sparkSession
     work_dir = work_dir or new_work_dir(spark, "float32")
     graph = prepare_graph(edges, sink_id=SINK, work_dir=work_dir)
@@ -102,7 +107,7 @@ def float32_total(edges: DataFrame, rounds: int = ROUNDS, work_dir: str | None =
             nxt = nxt.observe(obs, F.sum("rank").alias("total"), _sink_mass(nxt).alias("mass"))
             ranks = write_bucketed(nxt, f"{work_dir}/rounds/round-{i:05d}", "id", graph.buckets, f"f32_{i}")
             total, mass = float(obs.get["total"]), float(obs.get["mass"])
-    return total
+    return ranks.select("id", "rank"), total
 
 
 def lossy_specs_float32_total(spark: SparkSession, data_dir: str) -> DataFrame:

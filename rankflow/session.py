@@ -66,42 +66,35 @@ def _table_name(label: str) -> str:
     return f"rankflow_{safe}_{uuid.uuid4().hex[:12]}"
 
 
-def write_bucketed(df: DataFrame, path: str, key: str, num_buckets: int, label: str) -> DataFrame:
-    """Write ``df`` as a parquet table bucketed by ``key``; return it (see ``write_bucketed_table``)."""
-    return write_bucketed_table(df, path, key, num_buckets, label)[1]
+def _opened(spark: SparkSession, name: str) -> DataFrame:
+    """The bucketed table ``name``, without its catalog entry.
 
+    The plan keeps the table's files and buckets, so the entry is only needed
+    to open it. Tables are external: their files stay.
+    """
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
 
-def write_bucketed_table(df: DataFrame, path: str, key: str, num_buckets: int,
-                         label: str) -> tuple[str, DataFrame]:
-    """Write ``df`` as a parquet table bucketed by ``key``; return its catalog name and the table.
+
+def write_bucketed(df: DataFrame, path: str, key: str, num_buckets: int, label: str) -> DataFrame:
+    """Write ``df`` as a parquet table bucketed by ``key`` and return the table.
 
     Two bucketed tables with the same bucket count join on their keys without
     any shuffle, which is what keeps the per-round ranking join local. The
     caller should hand in data already hash-partitioned by ``key`` into
     ``num_buckets`` partitions so each task writes exactly one bucket file.
     """
-    spark = df.sparkSession
     name = _table_name(label)
     (df.write.mode("error").format("parquet")
        .bucketBy(num_buckets, key)
        .option("path", path).saveAsTable(name))
-    return name, spark.table(name)
-
-
-def forget_table(spark: SparkSession, name: str) -> None:
-    """Remove a bucketed table's catalog entry; its files stay (the table is external)."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    return _opened(df.sparkSession, name)
 
 
 def open_bucketed(spark: SparkSession, path: str, schema_ddl: str, key: str,
                   num_buckets: int, label: str) -> DataFrame:
-    """Register an existing bucketed parquet folder (e.g. after a restart)."""
-    return open_bucketed_table(spark, path, schema_ddl, key, num_buckets, label)[1]
-
-
-def open_bucketed_table(spark: SparkSession, path: str, schema_ddl: str, key: str,
-                        num_buckets: int, label: str) -> tuple[str, DataFrame]:
-    """Register an existing bucketed parquet folder; return its catalog name and the table."""
+    """Open an existing bucketed parquet folder (e.g. after a restart)."""
     name = _table_name(label)
     escaped = path.replace("'", "\\'")
     spark.sql(
@@ -109,7 +102,7 @@ def open_bucketed_table(spark: SparkSession, path: str, schema_ddl: str, key: st
         f"CLUSTERED BY ({key}) INTO {num_buckets} BUCKETS "
         f"LOCATION '{escaped}'"
     )
-    return name, spark.table(name)
+    return _opened(spark, name)
 
 
 def _fs_path(spark: SparkSession, path: str):
