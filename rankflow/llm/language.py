@@ -50,10 +50,16 @@ def fit_dictionaries(labelled: DataFrame, texts: int = TEXTS_PER_LANGUAGE,
     letters are left out.
     """
     rows = labelled.where(F.col("lang").isNotNull() & F.col("id").isNotNull())
-    # The pick reads ids and languages only; the texts of the few picked rows are read afterwards.
-    nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
-    picked = [r["id"] for r in rows.select("id", "lang").withColumn("nth", nth).where(F.col("nth") <= texts)
-              .select("id").collect()]
+    # The pick reads ids and languages only; the texts of the few picked rows are read afterwards. Of a language with
+    # n rows, those with the lowest 4 * texts / n of all hashes are ranked, so its ranking stays small.
+    # There are no more sizes than dictionaries, which all tasks get as well.
+    sizes = rows.groupBy(F.col("lang").alias("of")).agg(F.count(F.lit(1)).alias("n"))
+    draw = F.pmod(F.xxhash64("id"), F.lit(1 << 40)) / (1 << 40)
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "id"))
+    picked = [r["id"] for r in rows.select("id", "lang", draw.alias("draw"))
+              .join(F.broadcast(sizes), F.col("lang") == F.col("of"))
+              .where(F.col("draw") * F.col("n") < 4 * texts)
+              .withColumn("nth", nth).where(F.col("nth") <= texts).select("id").collect()]
     parts: dict[str, list[bytes]] = {}
     room: dict[str, int] = {}
     for r in sorted(rows.where(F.col("id").isin(picked)).collect(), key=lambda r: str(r["id"])) if picked else []:
