@@ -65,7 +65,8 @@ def hilbert_index(axes: Column, dims: int, bits: int) -> Column:
         places = F.array(*[F.struct(F.lit(b).alias("b"), F.lit(i).alias("i"))
                            for b in range(bits - 1, -1, -1) for i in range(dims)])
         # The bits of all axes, interleaved from the highest level down.
-        return F.aggregate(places, F.struct(F.lit(0).cast("bigint").alias("k"), fix.alias("t")), lambda acc, p: F.struct(
+        start = F.struct(F.lit(0).cast("bigint").alias("k"), fix.alias("t"))
+        return F.aggregate(places, start, lambda acc, p: F.struct(
             (acc["k"] * 2 + F.getbit(F.get(g, p["i"]).bitwiseXOR(acc["t"]), p["b"])).alias("k"),
             acc["t"].alias("t")))["k"]
 

@@ -25,7 +25,8 @@ def texts(spark, values, ids=None):
 def test_license_phrases_and_notices(spark):
     mit = licenses.NOTICES[0][1]
     values = [None, "", "Under the MIT-license, under the mit\nlicense", "cc by", "É cc BY nc. cc by nc cc by nc!",
-              mit.replace("free of charge", "without any fee"), "apache license version 2 " * 3000, "under thé mit license"]
+              mit.replace("free of charge", "without any fee"), "apache license version 2 " * 3000,
+              "under thé mit license"]
     got = {r["id"]: r for r in licenses.license_spans(texts(spark, [*values, values[2]],
                                                             [*range(len(values)), 2])).collect()}
     assert len(got) == len(values)
@@ -92,7 +93,8 @@ def test_near_duplicates_against_all_pairs(spark, monkeypatch):
     got = simhash.near_duplicates(texts(spark, values)).toPandas().set_index("id")
     prints = [fingerprint(t) for t in values]
     assert [int(x) & (1 << 64) - 1 for x in got["fp"].sort_index()] == prints
-    near = [(a, b) for a, b in itertools.combinations(range(len(values)), 2) if (prints[a] ^ prints[b]).bit_count() <= 2]
+    near = [(a, b) for a, b in itertools.combinations(range(len(values)), 2)
+            if (prints[a] ^ prints[b]).bit_count() <= 2]
     group, before = list(range(len(values))), None
     while group != before:
         before = list(group)
@@ -112,7 +114,8 @@ def test_one_document_of_each_group_stays(spark):
 
 
 def test_components_of_a_long_path(spark):
-    edges = spark.range(1, 60).selectExpr("id u", "id + 1 v").unionByName(spark.range(100, 101).selectExpr("id u", "id v"))
+    path, loop = spark.range(1, 60).selectExpr("id u", "id + 1 v"), spark.range(100, 101).selectExpr("id u", "id v")
+    edges = path.unionByName(loop)
     assert {(r["id"], r["component"]) for r in components(edges).collect()} == {(i, 1) for i in range(1, 61)}
 
 
@@ -123,8 +126,8 @@ def test_benchmark_items_in_documents(spark):
     near[30] = "changed"
     far = [w if i % 6 else "changed" for i, w in enumerate(item.split())]
     noise = " ".join(f"n{rnd.randrange(500)}" for _ in range(200))
-    docs = texts(spark, [f"{noise} {item.upper()}, {noise}", f"{noise} {' '.join(near)}", " ".join(far), noise, None, "",
-                         item[:40]])
+    docs = texts(spark, [f"{noise} {item.upper()}, {noise}", f"{noise} {' '.join(near)}", " ".join(far), noise, None,
+                         "", item[:40]])
     items = spark.createDataFrame([(1, item), (1, item), (2, None), (3, "too short"), (None, "a b c d e f g h")],
                                   "item_id bigint, text string")
     got = sorted((r["doc_id"], r["item_id"], round(r["similarity"], 2), r["first_word"])
