@@ -76,7 +76,8 @@ def test_buckets_grow_with_the_vertices_and_lists_are_not_shuffled(spark, monkey
 
 def test_mixed_arithmetic_total_does_not_depend_on_the_buckets(spark):
     # Forty equal graphs give every source far more links than a bucket's share.
-    edges = chain_edges(spark.createDataFrame([("f", i, 5) for i in range(40)], "spec_file string, line_no long, k long"))
+    specs = spark.createDataFrame([("f", i, 5) for i in range(40)], "spec_file string, line_no long, k long")
+    edges = chain_edges(specs)
     totals = []
     for buckets in (8, 64):
         with shuffle_partitions(spark, buckets):
