@@ -16,7 +16,7 @@ def _hung_on_least(edges: DataFrame, with_self: bool) -> DataFrame:
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """``id, component`` for every id in ``edges`` (``u, v``, longs): the least id it is linked to.
+    """``id, component`` for every id in ``edges`` (``u, v``, numbers or structs of them): the least it is linked to.
 
     Alternates two steps until nothing changes: hang the larger neighbours of
     every node on its least one, then the smaller ones. The number of rounds

@@ -28,7 +28,9 @@ NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
 def letters(text: str | None) -> bytes:
-    """What is compressed: the words of a text in lower case, without digits and signs."""
+    """What is compressed: the words of a text in lower case, without digits and signs; nothing without a letter."""
+    if not any(map(str.isalpha, text or "")):
+        return b""
     return NO_LETTERS.sub(" ", (text or "").lower()).strip().encode()
 
 
@@ -47,7 +49,7 @@ def fit_dictionaries(labelled: DataFrame, texts: int = TEXTS_PER_LANGUAGE,
 
     Uses at most ``texts`` texts of each language, picked by a hash of the id,
     and of these as many as fit ``size`` bytes; rows without language or
-    letters are left out.
+    letters are left out. Of rows with one id and language the least text counts.
     """
     rows = labelled.where(F.col("lang").isNotNull() & F.col("id").isNotNull())
     # The pick reads ids and languages only; the texts of the few picked rows are read afterwards. Of a language with
@@ -62,7 +64,9 @@ def fit_dictionaries(labelled: DataFrame, texts: int = TEXTS_PER_LANGUAGE,
               .withColumn("nth", nth).where(F.col("nth") <= texts).select("id").collect()]
     parts: dict[str, list[bytes]] = {}
     room: dict[str, int] = {}
-    for r in sorted(rows.where(F.col("id").isin(picked)).collect(), key=lambda r: str(r["id"])) if picked else []:
+    # One text for each id and language, however often the id is repeated.
+    chosen = rows.where(F.col("id").isin(picked)).groupBy("id", "lang").agg(F.min("text").alias("text"))
+    for r in sorted(chosen.collect(), key=lambda r: (str(r["id"]), r["lang"])) if picked else []:
         text = letters(r["text"])
         if text and len(text) <= room.setdefault(r["lang"], size):
             parts.setdefault(r["lang"], []).append(text)

@@ -68,17 +68,18 @@ def template_runs(spark: SparkSession, phrases: list[tuple[str, str]], notices:
 def license_spans(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text",
                   phrases: list[tuple[str, str]] | None = None, notices: list[tuple[str, str]] | None = None,
                   max_shift: int = 4, min_share: float = 0.6) -> DataFrame:
-    """Per distinct id and text its ``id, text_key, n_words`` and ``spans`` of license notices.
+    """For every row its ``id, text_key, n_words`` and ``spans`` of license notices.
 
     A span has ``label, phrase, first_word, last_word, share``: the words it
     covers and the share of the notice's runs found there. Phrases need all of
     them on one diagonal; longer notices ``min_share`` over diagonals at most
-    ``max_shift`` words apart. Rows equal in id and text count once; a null or
-    empty text has no words and no spans.
+    ``max_shift`` words apart. Repeated rows each get a row; a null or empty
+    text has no words and no spans.
     """
     templates = template_runs(docs.sparkSession, PHRASES if phrases is None else phrases,
                               NOTICES if notices is None else notices)
-    # An empty run ends each text. It meets a row of its own, which keeps texts without hits and tells their length.
+    # An empty run ends each text. It meets a row of its own, which keeps texts without hits, tells their length and
+    # counts repeated rows.
     end = docs.sparkSession.range(1).select(
         F.lit(-1).alias("template"), F.lit(None).cast("string").alias("label"), F.lit(False).alias("phrase"),
         F.lit(1).alias("total"), F.lit(0).alias("at"), F.lit("").alias("run_text"))
@@ -90,20 +91,24 @@ def license_spans(docs: DataFrame, *, id_column: str = "doc_id", text_column: st
              .join(known, (F.xxhash64("gram") == F.col("h")) & (F.col("gram") == F.col("run_text"))))
     diagonals = (found.groupBy("id", "text_key", "template", "label", "phrase", "total",
                                (F.col("pos") - F.col("at")).alias("diagonal"))
-                 .agg(F.collect_set("at").alias("at"), F.min("pos").alias("first"), F.max("pos").alias("last")))
+                 .agg(F.collect_set("at").alias("at"), F.min("pos").alias("first"), F.max("pos").alias("last"),
+                      F.count(F.lit(1)).alias("hits")))
     # Diagonals of one text and notice, in order; a wide step starts a new copy. Phrases are never merged.
     row = Window.partitionBy("id", "text_key", "template").orderBy("diagonal")
     far = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(row) > max_shift, F.lit(True)) | F.col("phrase")
     copies = (diagonals.withColumn("copy", F.sum(far.cast("int")).over(row))
               .groupBy("id", "text_key", "template", "label", "phrase", "total", "copy")
               .agg((F.size(F.array_distinct(F.flatten(F.collect_list("at")))) / F.first("total")).alias("share"),
-                   F.min("first").alias("first"), F.max("last").alias("last")))
+                   F.min("first").alias("first"), F.max("last").alias("last"), F.sum("hits").alias("hits")))
     span = F.struct(F.col("first").cast("bigint").alias("first_word"),
                     (F.col("last") + RUN - 1).cast("bigint").alias("last_word"), "label", "phrase", "share")
     right = (F.col("template") >= 0) & (F.col("share") >= F.when(F.col("phrase"), 1.0).otherwise(min_share))
+    end_only = F.col("template") < 0
     return (copies.groupBy("id", "text_key")
-            .agg(F.max(F.when(F.col("template") < 0, F.col("last"))).cast("bigint").alias("n_words"),
-                 F.sort_array(F.collect_list(F.when(right, span))).alias("spans")))
+            .agg(F.max(F.when(end_only, F.col("last"))).cast("bigint").alias("n_words"),
+                 F.sort_array(F.collect_list(F.when(right, span))).alias("spans"),
+                 F.max(F.when(end_only, F.col("hits"))).alias("rows"))
+            .withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows")))).drop("rows", "row"))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,7 +87,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, *, bits: int = 256, su
     ``vectors`` has ``vec_id`` and ``embedding``. Rows without an id, unusable
     vectors and vectors of another than the most frequent dimension take no
     part. Ties go to the smaller id; repeated rows are candidates of their
-    own. ``sureness`` is the error bound in standard deviations: more finds
+    own, but of the query rows with one id only the least vector asks. ``sureness`` is the error bound in standard deviations: more finds
     more and computes more.
     """
     x = (vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"),
@@ -123,7 +123,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, *, bits: int = 256, su
             q["vec_id"].to_numpy(), np.stack(q["x"]), k, sureness))
 
     left = dealt(index.drop("is_query"), "block", blocks, "query_block", query_blocks)
-    right = dealt(index.where("is_query").select("vec_id", "x"), "query_block", query_blocks, "block", blocks)
+    asking = index.where("is_query").groupBy("vec_id").agg(F.min("x").alias("x"))
+    right = dealt(asking, "query_block", query_blocks, "block", blocks)
     found = (left.groupBy("block", "query_block").cogroup(right.groupBy("block", "query_block"))
              .applyInPandas(search, "query_id bigint, vec_id bigint, score double"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

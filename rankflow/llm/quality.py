@@ -150,14 +150,17 @@ def train(docs: DataFrame, labels: DataFrame, at_most: int = TRAINING_DOCUMENTS)
     """A field learned from at most ``at_most`` labelled documents outside the held-out fifth.
 
     They are picked by a hash of their id, half of each class where there are
-    enough. Without labels every text scores 0.5.
+    enough. Of repeated labels and of texts with one id the least counts.
+    Without labels every text scores 0.5.
     """
-    usable = labels.where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", "quality")
+    usable = labels.where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id")))
+    usable = usable.groupBy("doc_id").agg(F.min("quality").alias("quality"))
     picked = {r["doc_id"]: r["quality"] for label in (0, 1) for r in
               usable.where(F.col("quality") == label).orderBy(F.xxhash64("doc_id"), "doc_id")
               .limit(at_most // 2).collect()}
-    rows = (docs.where(F.col("doc_id").isin(list(picked))).select("doc_id", "text").collect() if picked else [])
-    rows = sorted(rows, key=lambda r: (r["doc_id"], r["text"] or ""))
+    rows = (docs.where(F.col("doc_id").isin(list(picked))).groupBy("doc_id").agg(F.min("text").alias("text"))
+            .collect() if picked else [])
+    rows = sorted(rows, key=lambda r: r["doc_id"])
     if not rows:
         return LineField(np.zeros(1 + 3 * OWN), np.zeros((2, 2)))
     return fit([r["text"] or "" for r in rows], [picked[r["doc_id"]] for r in rows])

@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -80,8 +82,11 @@ def secret_spans(text: str | None) -> list[Span]:
         return []
     found = [(m.start(), m.end(), kind) for kind, pattern, group, least in PATTERNS
              for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
+    found.sort()
+    starts, reach = [a for a, _, _ in found], list(accumulate((b for _, b, _ in found), max))
     for m in CANDIDATE.finditer(text):
-        if not any(a < m.end() and m.start() < b for a, b, _ in found) and random_looking(m[0]):
+        before = bisect_left(starts, m.end())  # spans that begin before the candidate ends
+        if not (before and reach[before - 1] > m.start()) and random_looking(m[0]):
             found.append((m.start(), m.end(), "entropy"))
     return sorted(found, key=lambda s: (s[0], KINDS[s[2]]))
 

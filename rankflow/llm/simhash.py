@@ -56,18 +56,22 @@ def majority(hashes: np.ndarray) -> int:
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, *, id_column: str = "doc_id",
                  text_column: str = "text") -> DataFrame:
-    """``id, fp`` for every row: the SimHash of its whole text. Texts without words have fingerprint 0."""
+    """``id, text_key, fp`` for every row: a hash of its text, and the SimHash of the whole text.
+
+    Texts without words have fingerprint 0.
+    """
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             lists = b.column("h")
             flat, at = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
             fp = [majority(flat[i:j]) for i, j in zip(at, at[1:], strict=False)]
-            yield pa.RecordBatch.from_arrays([b.column("id"), pa.array(fp, pa.int64())], names=["id", "fp"])
+            yield pa.RecordBatch.from_arrays([b.column("id"), b.column("text_key"), pa.array(fp, pa.int64())],
+                                             names=["id", "text_key", "fp"])
 
-    return (docs.select(F.col(id_column).cast("bigint").alias("id"),
+    return (docs.select(F.col(id_column).cast("bigint").alias("id"), F.xxhash64(text_column).alias("text_key"),
                         shingle_hashes(F.col(text_column), shingle_words).alias("h"))
-            .mapInArrow(vote, "id bigint, fp bigint"))
+            .mapInArrow(vote, "id bigint, text_key bigint, fp bigint"))
 
 
 def covering_masks(radius: int) -> list[int]:
@@ -124,7 +128,7 @@ def linked(mask: np.ndarray, bits: np.ndarray, fp: np.ndarray, radius: int) -> I
 
 
 def _links(buckets: DataFrame, radius: int) -> DataFrame:
-    """Links ``u, v`` between the representatives of fingerprints in buckets of bounded size."""
+    """Links ``u, v`` between fingerprints in buckets of bounded size, each named by ``rep`` and ``fp``."""
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
@@ -141,20 +145,27 @@ def _links(buckets: DataFrame, radius: int) -> DataFrame:
 
     def found(b: pd.DataFrame) -> pd.DataFrame:
         pairs = list(linked(*(b[c].to_numpy() for c in ("mask", "bits", "fp")), radius))
-        rep = b["rep"].to_numpy()
-        return pd.DataFrame({"u": rep[[a for a, _ in pairs]], "v": rep[[b for _, b in pairs]]}, dtype="int64")
+        u, v = [a for a, _ in pairs], [b for _, b in pairs]
+        return pd.DataFrame({f"{c}_{end}": b[c].to_numpy()[at] for end, at in (("u", u), ("v", v))
+                             for c in ("rep", "fp")}, dtype="int64")
+
+    def node(end: str) -> Column:
+        return F.struct(F.col(f"rep_{end}").alias("rep"), F.col(f"fp_{end}").alias("fp")).alias(end)
 
     return (buckets.select("bucket.mask", "bucket.bits", "fp", "rep").repartition("mask", "bits")
-            .sortWithinPartitions("mask", "bits").mapInPandas(search, "u bigint, v bigint"))
+            .sortWithinPartitions("mask", "bits")
+            .mapInPandas(search, "rep_u bigint, fp_u bigint, rep_v bigint, fp_v bigint").select(node("u"), node("v")))
 
 
 def near_duplicates(docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS,
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``id, fp, component`` for every row: its fingerprint and the least id reachable over links.
+    """``id, text_key, fp, component, first`` for every row: its fingerprint and the least id reachable over links.
 
-    Ids are whole numbers. Rows without an id have a fingerprint and belong to
-    the component of the rows like them, null if none has an id. Repeated rows
-    each get a row.
+    ``first`` marks the rows that stand for their group: they have its least
+    id and, of the fingerprints under that id, the least. Ids are whole
+    numbers; different texts under one id are grouped apart. Rows without an id
+    have a fingerprint and belong to the component of the rows like them, null
+    if none has an id. Repeated rows each get a row.
     """
     prints = written(fingerprints(docs, shingle_words, id_column=id_column, text_column=text_column), "fingerprints")
     distinct = written(prints.groupBy("fp").agg(F.min("id").alias("rep")), "distinct")
@@ -167,9 +178,12 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS, radi
     links = (_links(shared.where(F.col("n") <= BUCKET), radius)
              .unionByName(_links(_buckets(crowded, narrow_masks(radius)), radius)))
     groups = components(links)
-    labelled = (distinct.join(groups, F.col("rep") == F.col("id"), "left")
-                .select(F.col("fp").alias("f"), F.coalesce("component", "rep").alias("component")))
-    return prints.join(labelled, F.col("fp") == F.col("f")).select("id", "fp", "component")
+    labelled = (distinct.join(groups.select(F.col("id.fp").alias("f"), F.col("component").alias("least")),
+                              F.col("fp") == F.col("f"), "left")
+                .select(F.col("fp").alias("f"), F.coalesce("least", F.struct("rep", "fp")).alias("least")))
+    return (prints.join(labelled, F.col("fp") == F.col("f"))
+            .select("id", "text_key", "fp", F.col("least.rep").alias("component"),
+                    F.coalesce(F.struct("id", "fp") == F.col("least"), F.lit(False)).alias("first")))
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,9 +196,13 @@ def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of every near-duplicate group: that with the least ``doc_id``.
 
-    Repeated rows of one id become one row. Documents without an id cannot be
-    named as copies and all stay.
+    Repeated rows of one id and text become one row; texts that differ under
+    one id are documents of their own. Documents without an id cannot be named
+    as copies and all stay.
     """
-    kept = near_duplicates(docs).where(F.col("id") == F.col("component")).select("id").distinct()
-    named = docs.join(kept, docs["doc_id"] == kept["id"], "left_semi").dropDuplicates(["doc_id"])
+    kept = (near_duplicates(docs).where(F.col("first") & F.col("id").isNotNull())
+            .groupBy("id", "fp").agg(F.min("text_key").alias("text_key"))
+            .groupBy("id").agg(F.collect_set("text_key").alias("text_keys")))
+    same = (docs["doc_id"] == kept["id"]) & F.array_contains(kept["text_keys"], F.xxhash64(docs["text"]))
+    named = docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
     return named.unionByName(docs.where(F.col("doc_id").isNull()))

@@ -27,9 +27,9 @@ def test_license_phrases_and_notices(spark):
     values = [None, "", "Under the MIT-license, under the mit\nlicense", "cc by", "É cc BY nc. cc by nc cc by nc!",
               mit.replace("free of charge", "without any fee"), "apache license version 2 " * 3000,
               "under thé mit license"]
-    got = {r["id"]: r for r in licenses.license_spans(texts(spark, [*values, values[2]],
-                                                            [*range(len(values)), 2])).collect()}
-    assert len(got) == len(values)
+    rows = licenses.license_spans(texts(spark, [*values, values[2]], [*range(len(values)), 2])).collect()
+    assert sorted(r["id"] for r in rows) == sorted([*range(len(values)), 2])
+    got = {r["id"]: r for r in rows}
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     for i, text in enumerate(values):
         ws = word.findall((text or "").translate(LOWER))
@@ -63,6 +63,8 @@ def test_neighbours_against_all_products(spark):
     assert set(got["query_id"]) == set(range(0, 700, 20))
     few = neighbours.nearest(df.where("vec_id < 3 or vec_id > 899"), F.col("vec_id") == 0, 10)
     assert few.count() == 2
+    repeated = df.where("vec_id < 3").unionByName(df.where("vec_id = 0"))
+    assert neighbours.nearest(repeated, F.col("vec_id") == 0, 10).count() == 2
     assert neighbours.nearest(df.limit(0), F.col("vec_id") == 0, 10).count() == 0
 
 
@@ -113,6 +115,15 @@ def test_one_document_of_each_group_stays(spark):
         (0, "kept without id"), (2, "a b c"), (7, "other words here")]
 
 
+def test_different_texts_under_one_id_are_grouped_apart(spark):
+    docs = texts(spark, ["one text here", "another one entirely", "another one entirely", "one text here"],
+                 [5, 5, 3, 8])
+    got = sorted((r["id"], r["component"]) for r in simhash.near_duplicates(docs).collect())
+    assert got == [(3, 3), (5, 3), (5, 5), (8, 5)]
+    kept = sorted((r["doc_id"], r["text"]) for r in simhash.one_of_each_group(docs).collect())
+    assert kept == [(3, "another one entirely"), (5, "one text here")]
+
+
 def test_components_of_a_long_path(spark):
     path, loop = spark.range(1, 60).selectExpr("id u", "id + 1 v"), spark.range(100, 101).selectExpr("id u", "id v")
     edges = path.unionByName(loop)
