@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from rankflow.operators.generate import chain_edges
 from rankflow.operators.ranking import RankGraph, edge_flows, prepare_graph
 from rankflow.plans.pipelines import spec_lines
-from rankflow.session import new_work_dir, shuffle_partitions, write_bucketed
-from rankflow.sources.rank_text import TOTAL_LABEL
+from rankflow.session import free_path, new_work_dir, shuffle_partitions, write_bucketed
+from rankflow.sources.rank_text import read_total_text, total_frame, write_total_text
 from rankflow.sources.spec_text import parse_spec_lines
 
 SINK = 0
@@ -110,8 +110,16 @@ def float32_ranks(edges: DataFrame, rounds: int = ROUNDS, work_dir: str | None =
     return ranks.select("id", "rank"), total
 
 
-def lossy_specs_float32_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``label, total`` of the spec-driven lossy run under the job's mixed arithmetic."""
-    valid, _ = parse_spec_lines(spec_lines(spark, data_dir))
-    total = float32_total(chain_edges(valid).select("src", "dst"))
-    return spark.createDataFrame([(TOTAL_LABEL, total)], "label STRING, total DOUBLE")
+def lossy_specs_float32_total(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``label, total`` of the spec-driven lossy run under the job's mixed arithmetic.
+
+    The total is written as one text line and read back. Spec lines that hold
+    no usable k go to ``out_dir/rejects``.
+    """
+    out_dir = out_dir or new_work_dir(spark, "float32-total")
+    valid, rejects = parse_spec_lines(spec_lines(spark, data_dir))
+    rejects.write.mode("error").parquet(free_path(spark, f"{out_dir}/rejects"))
+    ranks, _ = float32_ranks(chain_edges(valid).select("src", "dst"))
+    path = free_path(spark, f"{out_dir}/total")
+    write_total_text(total_frame(ranks), path)
+    return read_total_text(spark, path)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankflow.operators.generate import chain_graph
-from rankflow.plans.float32 import float32_ranks
+from rankflow.plans.float32 import float32_ranks, lossy_specs_float32_total
 
 # Total rank an earlier batch run saved for k = 1000 after ten lossy rounds.
 SAVED_TOTAL_K1000 = 0.9946458287277518
@@ -26,3 +26,13 @@ def test_ranks_and_total_of_the_saved_run(spark):
     got = [(r["lo"], r["hi"]) for r in by_place.orderBy("place").collect()]
     assert [lo for lo, _ in got] == pytest.approx(RANKS_K1000, rel=1e-7)
     assert [hi for _, hi in got] == pytest.approx(RANKS_K1000, rel=1e-7)
+
+
+def test_total_line_and_unusable_specs(spark, tmp_path):
+    rows = [("a", 1, "30"), ("a", 2, "k=3"), ("a", 3, "")]
+    spark.createDataFrame(rows, "spec_file string, line_no bigint, line string").write.parquet(
+        f"{tmp_path}/graph_specs.parquet")
+    total = lossy_specs_float32_total(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    assert [r["label"] for r in total] == ["final PR"]
+    assert [r["value"] for r in spark.read.text(f"{tmp_path}/out/total").collect()] == [f"final PR\t{total[0]['total']}"]
+    assert sorted(r["line_no"] for r in spark.read.parquet(f"{tmp_path}/out/rejects").collect()) == [2, 3]
