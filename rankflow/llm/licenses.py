@@ -7,6 +7,7 @@ copy to a neighbouring diagonal, so neighbours are merged before their votes
 are weighed. The join compares the words themselves, so every vote is real.
 
 A notice of a few words (a phrase) counts only where its words stand exactly.
+Licenses of like wording are told apart by the few runs in which they differ.
 """
 
 from __future__ import annotations
@@ -40,8 +41,27 @@ NOTICES = [
             "General Public License as published by the Free Software Foundation"),
     ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License"),
     ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial"),
+    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike"),
+    ("cc-by-nd", "This work is licensed under a Creative Commons Attribution-NoDerivatives"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
 ]
+# Runs that tell a license from others of like wording. A notice with such a label needs one marked True and has none
+# marked False. Each stands where the notice has its first two words.
+MARKS = [
+    ("apache-2", "the apache license", True),
+    ("apache-2", "the apache software", True),
+    ("gpl", "gnu general public", True),
+    ("gpl", "the gnu gpl", True),
+    ("cc-by-nc", "commons attribution noncommercial", True),
+    ("cc-by-nc", "commons attribution non", True),
+    ("cc-by-sa", "commons attribution sharealike", True),
+    ("cc-by-sa", "commons attribution share", True),
+    ("cc-by-nd", "commons attribution noderivatives", True),
+    ("cc-by-nd", "commons attribution noderivs", True),
+    ("cc-by-nd", "commons attribution no", True),
+    *[("cc-by", f"commons attribution {other}", False)
+      for other in ("noncommercial", "non", "sharealike", "share", "noderivatives", "noderivs", "no")],
+]
 
 
 def words(text: Column) -> Column:
@@ -55,34 +75,49 @@ def runs(word: Column) -> Column:
     return F.transform(word, lambda w, i: F.concat_ws(" ", w, *[F.get(word, i + k) for k in range(1, RUN)]))
 
 
-def template_runs(spark: SparkSession, phrases: list[tuple[str, str]], notices: list[tuple[str, str]]) -> DataFrame:
-    """One row per run of each phrase and notice: ``template, label, phrase, total, at, run_text``."""
+def template_runs(spark: SparkSession, phrases: list[tuple[str, str]], notices: list[tuple[str, str]],
+                  marks: list[tuple[str, str, bool]]) -> DataFrame:
+    """One row per run of each phrase and notice: ``template, label, phrase, total, at, run_text, mark``.
+
+    ``mark`` is true for runs of which a copy needs one, false for those it must not have, else null.
+    """
     rows = [(i, label, i < len(phrases), text) for i, (label, text) in enumerate([*phrases, *notices])]
     table = (spark.createDataFrame(rows, "template int, label string, phrase boolean, text string")
              .withColumn("w", words(F.col("text"))).where(F.size("w") >= RUN))
-    return (table.withColumn("total", F.size("w") - (RUN - 1))
-            .select("template", "label", "phrase", "total", F.posexplode(F.slice(runs(F.col("w")), 1, F.col("total")))
-                    .alias("at", "run_text")))
+    plain = (table.withColumn("total", F.size("w") - (RUN - 1))
+             .select("template", "label", "phrase", "total", F.posexplode(F.slice(runs(F.col("w")), 1, F.col("total")))
+                     .alias("at", "run_text")))
+    needy = [label for label, _, needed in marks if needed]
+    marked = spark.createDataFrame(marks, "of string, mark_text string, mark boolean")
+    same_place = F.substring_index("run_text", " ", 2) == F.substring_index("mark_text", " ", 2)
+    return (plain.withColumn("mark", F.when(F.col("phrase") | ~F.col("label").isin(needy), True))
+            .unionByName(plain.join(marked, ~F.col("phrase") & (F.col("label") == F.col("of")) & same_place)
+                         .select("template", "label", "phrase", "total", "at", F.col("mark_text").alias("run_text"),
+                                 "mark")))
 
 
 def license_spans(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text",
                   phrases: list[tuple[str, str]] | None = None, notices: list[tuple[str, str]] | None = None,
+                  marks: list[tuple[str, str, bool]] | None = None,
                   max_shift: int = 4, min_share: float = 0.6) -> DataFrame:
     """For every row its ``id, text_key, n_words`` and ``spans`` of license notices.
 
     A span has ``label, phrase, first_word, last_word, share``: the words it
     covers and the share of the notice's runs found there. Phrases need all of
     them on one diagonal; longer notices ``min_share`` over diagonals at most
-    ``max_shift`` words apart. Repeated rows each get a row; a null or empty
-    text has no words and no spans.
+    ``max_shift`` words apart, and the runs that ``marks`` asks of their label;
+    by default only the built-in notices have such. Repeated rows each get a
+    row; a null or empty text has no words and no spans.
     """
+    if marks is None:
+        marks = MARKS if notices is None else []
     templates = template_runs(docs.sparkSession, PHRASES if phrases is None else phrases,
-                              NOTICES if notices is None else notices)
+                              NOTICES if notices is None else notices, marks)
     # An empty run ends each text. It meets a row of its own, which keeps texts without hits, tells their length and
     # counts repeated rows.
     end = docs.sparkSession.range(1).select(
         F.lit(-1).alias("template"), F.lit(None).cast("string").alias("label"), F.lit(False).alias("phrase"),
-        F.lit(1).alias("total"), F.lit(0).alias("at"), F.lit("").alias("run_text"))
+        F.lit(1).alias("total"), F.lit(0).alias("at"), F.lit("").alias("run_text"), F.lit(True).alias("mark"))
     known = F.broadcast(templates.unionByName(end).withColumn("h", F.xxhash64("run_text")))
     split = docs.select(F.col(id_column).alias("id"), F.xxhash64(F.col(text_column)).alias("text_key"),
                         words(F.col(text_column)).alias("w"))
@@ -92,17 +127,18 @@ def license_spans(docs: DataFrame, *, id_column: str = "doc_id", text_column: st
     diagonals = (found.groupBy("id", "text_key", "template", "label", "phrase", "total",
                                (F.col("pos") - F.col("at")).alias("diagonal"))
                  .agg(F.collect_set("at").alias("at"), F.min("pos").alias("first"), F.max("pos").alias("last"),
-                      F.count(F.lit(1)).alias("hits")))
+                      F.count(F.lit(1)).alias("hits"), F.max("mark").alias("some"), F.min("mark").alias("all")))
     # Diagonals of one text and notice, in order; a wide step starts a new copy. Phrases are never merged.
     row = Window.partitionBy("id", "text_key", "template").orderBy("diagonal")
     far = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(row) > max_shift, F.lit(True)) | F.col("phrase")
     copies = (diagonals.withColumn("copy", F.sum(far.cast("int")).over(row))
               .groupBy("id", "text_key", "template", "label", "phrase", "total", "copy")
               .agg((F.size(F.array_distinct(F.flatten(F.collect_list("at")))) / F.first("total")).alias("share"),
-                   F.min("first").alias("first"), F.max("last").alias("last"), F.sum("hits").alias("hits")))
+                   F.min("first").alias("first"), F.max("last").alias("last"), F.sum("hits").alias("hits"),
+                   (F.max("some") & F.min("all")).alias("told")))
     span = F.struct(F.col("first").cast("bigint").alias("first_word"),
                     (F.col("last") + RUN - 1).cast("bigint").alias("last_word"), "label", "phrase", "share")
-    right = (F.col("template") >= 0) & (F.col("share") >= F.when(F.col("phrase"), 1.0).otherwise(min_share))
+    right = (F.col("template") >= 0) & F.col("told") & (F.col("share") >= F.when(F.col("phrase"), 1.0).otherwise(min_share))
     end_only = F.col("template") < 0
     return (copies.groupBy("id", "text_key")
             .agg(F.max(F.when(end_only, F.col("last"))).cast("bigint").alias("n_words"),

@@ -42,6 +42,19 @@ def test_license_phrases_and_notices(spark):
     assert licenses.license_spans(texts(spark, ["x"]).limit(0)).count() == 0
 
 
+def test_licenses_of_like_wording_are_told_apart(spark):
+    start = "This work is licensed under a Creative Commons Attribution"
+    apache = dict(licenses.NOTICES)["apache-2"]
+    given = {f"{start} 4.0 International License": {"cc-by"}, f"{start} 3.0 Unported License": {"cc-by"},
+             f"{start}.": {"cc-by"}, f"{start}-NonCommercial 4.0 International License": {"cc-by-nc"},
+             f"{start}-Non-Commercial 4.0 License": {"cc-by-nc"},
+             f"{start}-ShareAlike 4.0 International License": {"cc-by-sa"},
+             f"{start}-NoDerivatives 4.0 International License": {"cc-by-nd"},
+             apache: {"apache-2"}, apache.replace("Apache", "Educational Community"): set()}
+    rows = licenses.license_spans(texts(spark, list(given))).collect()
+    assert {r["id"]: {s["label"] for s in r["spans"]} for r in rows} == dict(enumerate(given.values()))
+
+
 def test_neighbours_against_all_products(spark):
     rng = np.random.default_rng(5)
     x = rng.standard_normal((700, 24)).round(3)
