@@ -29,7 +29,7 @@ PHRASES = [
     ("apache-2", "apache license version 2"),
     ("cc-by-nc", "cc by nc"),
 ]
-# Opening sentences of license texts and file headers, with their label.
+# Opening sentences of license texts and file headers, and statements that name a license, with their label.
 NOTICES = [
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files, to deal in the Software without restriction"),
@@ -39,6 +39,8 @@ NOTICES = [
             "that the following conditions are met"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
             "General Public License as published by the Free Software Foundation"),
+    ("gpl", "is licensed under the GNU General Public License"),
+    ("gpl", "under the terms of the GNU General Public License"),
     ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License"),
     ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial"),
     ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike"),

@@ -42,6 +42,16 @@ def test_license_phrases_and_notices(spark):
     assert licenses.license_spans(texts(spark, ["x"]).limit(0)).count() == 0
 
 
+def test_short_license_statements(spark):
+    given = {"This work is licensed under the GNU General Public License, version 3.": {"gpl"},
+             "Released under the terms of the GNU GPL.": {"gpl"},
+             "This work is licensed under the GNU Lesser General Public License.": set(),
+             "The GNU General Public License was first published in 1989.": set()}
+    rows = licenses.license_spans(texts(spark, list(given))).collect()
+    assert {r["id"]: {s["label"] for s in r["spans"]} for r in rows} == dict(enumerate(given.values()))
+    assert not any(s["phrase"] for r in rows for s in r["spans"])
+
+
 def test_licenses_of_like_wording_are_told_apart(spark):
     start = "This work is licensed under a Creative Commons Attribution"
     apache = dict(licenses.NOTICES)["apache-2"]
