@@ -22,6 +22,9 @@ UNKNOWN = "und"
 # Labelled texts looked at for each language, and the bytes of them that a dictionary holds.
 TEXTS_PER_LANGUAGE = 400
 DICTIONARY_BYTES = 110_000
+# Long texts are compressed in pieces of this size, each with the dictionary anew: further on, a dictionary no longer
+# helps, and only the beginning of a text would tell its language.
+PIECE_BYTES = 1 << 16
 # Least share by which the best dictionary must beat the second.
 LEAST_MARGIN = 0.01
 NO_LETTERS = re.compile(r"[\W\d_]+")
@@ -43,6 +46,11 @@ def coder(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(compression_params=how, dict_data=raw)
 
 
+def compressed_size(how: zstandard.ZstdCompressor, data: bytes) -> int:
+    """The bytes that all pieces of ``data`` take together."""
+    return sum(len(how.compress(data[i:i + PIECE_BYTES])) for i in range(0, len(data), PIECE_BYTES))
+
+
 def fit_dictionaries(labelled: DataFrame, texts: int = TEXTS_PER_LANGUAGE,
                      size: int = DICTIONARY_BYTES) -> dict[str, bytes]:
     """A dictionary for every language in ``labelled`` (``id, text, lang``).
@@ -96,7 +104,7 @@ def languages(docs: DataFrame, dictionaries: dict[str, bytes], *, id_column: str
                     best.append(UNKNOWN)
                     margin.append(0.0)
                     continue
-                first, *others = sorted((len(c.compress(data)), lang) for lang, c in coders)
+                first, *others = sorted((compressed_size(c, data), lang) for lang, c in coders)
                 best.append(first[1])
                 margin.append(1 - first[0] / others[0][0] if others else 1.0)
             yield pd.DataFrame({"id": b["id"], "best": best, "margin": margin})
