@@ -28,19 +28,21 @@ from rankflow.llm.common import documents, number_in_groups, written
 SEQUENCE_TOKENS = 1024
 # Stands behind every document.
 END_ID = 2
-# The byte-level BPE vocabulary as ranks, and the pattern that splits text for it.
+# The byte-level BPE vocabulary as ranks, the strings that are one token wherever they stand, and the pattern that
+# splits the text between them.
 VOCABULARY = "byte_bpe_50k.tiktoken"
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @lru_cache(maxsize=2)
 def encoding(path: str):
-    """The tokenizer whose ranks are in the file ``path``; special tokens' strings are ordinary text."""
+    """The tokenizer whose ranks are in the file ``path``, with the special tokens."""
     import tiktoken
 
     with open(path, "rb") as f:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
-    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
 def cut(n: int, capacity: int) -> list[tuple[int, int]]:
@@ -65,7 +67,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, *, id_column: str = "doc_id",
         for batch in batches:
             rows, texts = [], batch["text"]
             for key, text in zip(batch["id"], texts, strict=True):
-                ids = np.array([*enc.encode_ordinary(text or ""), end_id], dtype="<u4")
+                ids = np.array([*enc.encode(text or "", allowed_special="all"), end_id], dtype="<u4")
                 for i, (start, n) in enumerate(cut(len(ids), capacity)):
                     part = ids[start:start + n]
                     rows.append((key, i, start, n, zlib.crc32(part)) + ((part.astype("int32"),) if with_ids else ()))

@@ -62,7 +62,6 @@ def test_pieces_restore_the_token_ids(docs):
     tokenizers = pytest.importorskip("tokenizers")
     folder = os.environ["TOKENIZER_DIR"]
     tok = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tok.encode_special_tokens = True
     got = packing.token_pieces(docs, os.path.join(folder, packing.VOCABULARY)).toPandas()
     texts = {r["doc_id"]: r["text"] for r in docs.collect()}
     for doc_id, pieces in got.drop_duplicates(["id", "piece"]).sort_values("piece").groupby("id"):
@@ -74,6 +73,15 @@ def test_pieces_restore_the_token_ids(docs):
                    for p, c in zip(pieces["ids"], pieces["ids_crc32"], strict=True))
 
 
+def test_special_tokens_are_single_ids():
+    tokenizers = pytest.importorskip("tokenizers")
+    folder = os.environ["TOKENIZER_DIR"]
+    tok = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    enc = packing.encoding(os.path.join(folder, packing.VOCABULARY))
+    for text in ("<|endoftext|>", "a  <|endoftext|>  b\n<|endoftext|><|endoftext|>", "<|endoftext|", "é<|endoftext|>'s"):
+        assert enc.encode(text, allowed_special="all") == tok.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_fills_sequences_without_gaps(docs):
     got = packing.pack_documents(docs).toPandas().sort_values(["sequence_id", "offset"])
     filled = got.groupby("sequence_id")["length"]
