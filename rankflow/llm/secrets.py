@@ -8,17 +8,17 @@ characters, as hex digits can carry less than base64. Strings of a known
 harmless form (words, plain numbers, web and file paths) are allowed.
 
 Strings behind a keyword such as ``password=``, access key ids and long hex
-strings are reported whatever their entropy.
+strings are reported whatever their entropy. What stands beside them in the
+same unbroken string is judged like any other.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter
-from collections.abc import Iterator
-from itertools import accumulate
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +34,7 @@ PATTERNS = [
     ("hex", re.compile(r"[0-9a-f]+"), 0, 16),
 ]
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+WORD = re.compile(r"[A-Za-z0-9]{20,}")
 WINDOW = 20
 # Classes of characters from narrow to wide, with the bits per character of a window that are suspicious.
 CLASSES = [
@@ -76,17 +77,50 @@ def random_looking(s: str) -> bool:
     return limit < math.inf and peak_entropy(s) >= limit
 
 
+def merged(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """``ranges`` in order, those that overlap or touch as one."""
+    out: list[tuple[int, int]] = []
+    for a, b in sorted(ranges):
+        if out and a <= out[-1][1]:
+            out[-1] = (out[-1][0], max(b, out[-1][1]))
+        else:
+            out.append((a, b))
+    return out
+
+
+def random_beside(text: str, start: int, end: int, known: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The random-looking parts of ``text[start:end]``, in which the ranges ``known`` are reported already.
+
+    Words without signs that are known only in part count whole; then what lies between known ranges and these.
+    """
+    parts, i = [], 0
+    for w in WORD.finditer(text, start, end):
+        while i < len(known) and known[i][1] <= w.start():
+            i += 1
+        if i < len(known) and known[i][0] < w.end() and not (known[i][0] <= w.start() and w.end() <= known[i][1]) \
+                and random_looking(w[0]):
+            parts.append(w.span())
+    at = start
+    for a, b in [*merged([*known, *parts]), (end, end)]:
+        if a - at >= WINDOW and random_looking(text[at:a]):
+            parts.append((at, a))
+        at = b
+    return parts
+
+
 def secret_spans(text: str | None) -> list[Span]:
     """``(start, end, kind)`` of all secrets in a text, in order; ends are exclusive, null has none."""
     if not text:
         return []
     found = [(m.start(), m.end(), kind) for kind, pattern, group, least in PATTERNS
              for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
-    found.sort()
-    starts, reach = [a for a, _, _ in found], list(accumulate((b for _, b, _ in found), max))
+    known = merged((a, b) for a, b, _ in found)
+    starts, ends = [a for a, _ in known], [b for _, b in known]
     for m in CANDIDATE.finditer(text):
-        before = bisect_left(starts, m.end())  # spans that begin before the candidate ends
-        if not (before and reach[before - 1] > m.start()) and random_looking(m[0]):
+        inside = known[bisect_right(ends, m.start()):bisect_left(starts, m.end())]
+        if inside:
+            found += [(a, b, "entropy") for a, b in random_beside(text, m.start(), m.end(), inside)]
+        elif random_looking(m[0]):
             found.append((m.start(), m.end(), "entropy"))
     return sorted(found, key=lambda s: (s[0], KINDS[s[2]]))
 
