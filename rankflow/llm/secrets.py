@@ -40,10 +40,11 @@ WINDOW = 20
 CLASSES = [
     ("digits", re.compile(r"[0-9]+"), math.inf),
     ("hex", re.compile(r"[0-9a-fA-F]+"), 3.0),
-    ("letters", re.compile(r"[a-z]+|[A-Z]+|[A-Za-z][a-z]+"), math.inf),
+    ("letters", re.compile(r"[a-z]+|[A-Z]+|[A-Za-z][a-z]+"), 3.7),
     ("base64", re.compile(r".+"), 3.6),
 ]
-# Harmless strings: words and numbers, alone or joined by signs as in names and paths.
+# Harmless strings: words and numbers, alone or joined by signs as in names and paths. Long ones are judged by their
+# class, since keys can consist of letters of one case.
 JOINTS = re.compile(r"[/=_+-]+")
 HARMLESS = re.compile(r"[A-Za-z]?[a-z]*|[A-Z]+|[0-9]+")
 KINDS = {"assign": 0, "access": 1, "hex": 2, "entropy": 3}
@@ -69,14 +70,20 @@ def peak_entropy(s: str, width: int = WINDOW) -> float:
     return math.log2(width) - least / width
 
 
-def random_looking(s: str) -> bool:
-    """Whether some window of ``s`` has more entropy than its class of characters has in ordinary strings."""
-    if all(HARMLESS.fullmatch(part) for part in JOINTS.split(s)):
-        return False
+def above_limit(s: str) -> bool:
+    """Whether the entropy of some window of ``s`` is suspicious for its class of characters."""
     limit = next(bits for _, p, bits in CLASSES if p.fullmatch(s))
     return limit < math.inf and peak_entropy(s) >= limit
 
 
+def random_looking(s: str) -> bool:
+    """Whether some window of ``s`` has more entropy than its class of characters has in ordinary strings."""
+    parts = JOINTS.split(s)
+    if all(HARMLESS.fullmatch(part) for part in parts):
+        return any(above_limit(part) for part in parts if len(part) >= WINDOW)
+    return above_limit(s)
+
+
 def merged(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     """``ranges`` in order, those that overlap or touch as one."""
     out: list[tuple[int, int]] = []
