@@ -6,7 +6,8 @@ only these get a SimHash fingerprint. The fingerprints of the items are cut
 into blocks and indexed by each block: two fingerprints within the radius must
 agree in one block up to a single bit, so none within it is missed. What the
 index returns is verified by the weighted Jaccard similarity of the word runs,
-each weighted by how often it occurs.
+each weighted by how often it occurs. Items shorter than a run are looked for
+as exact copies.
 """
 
 from __future__ import annotations
@@ -114,21 +115,34 @@ class ItemSearch:
                     self.windows[run].add((at, self.size[i]))
         self.index = {n: HammingIndex(prints, self.radius) for n, prints in by_size.items()}
         self.known = np.array(sorted(self.windows), dtype="uint64")
+        self.short: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))  # size: whole run: items
+        for i, ws in enumerate(split):
+            if 0 < len(ws) < self.shingle_words:
+                self.short[len(ws)][int(run_hashes(self.word_ids(ws), len(ws))[0])].append(i)
 
     def word_ids(self, ws: list[str]) -> np.ndarray:
         return np.fromiter(map(self.ids.get, ws, repeat(0)), dtype="uint64", count=len(ws))
 
+    def shared_runs(self, h: np.ndarray) -> np.ndarray:
+        """The places of the runs ``h`` that some item has."""
+        if not len(self.known):
+            return np.zeros(0, dtype="int64")
+        place = np.minimum(np.searchsorted(self.known, h), len(self.known) - 1)
+        return np.nonzero(self.known[place] == h)[0]
+
     def matches(self, text: str | None) -> list[tuple[int | None, float, int, int]]:
         """Per item found its id, best similarity, and the first and last word of that window."""
         ids = self.word_ids(words(text))
+        best: dict[int, tuple[float, int, int]] = {}
+        for n, whole in self.short.items():
+            runs = run_hashes(ids, n)
+            for p in np.nonzero(np.isin(runs, np.fromiter(whole, dtype="uint64")))[0].tolist():
+                for i in whole[int(runs[p])]:
+                    best.setdefault(i, (1.0, p, p + n - 1))
         h = run_hashes(ids, self.shingle_words)
-        if not len(h) or not len(self.known):
-            return []
-        place = np.minimum(np.searchsorted(self.known, h), len(self.known) - 1)
-        shared = np.nonzero(self.known[place] == h)[0]
+        shared = self.shared_runs(h)
         windows = {(min(max(0, p - at), max(0, len(ids) - n)), n)
                    for p in shared.tolist() for at, n in self.windows[int(h[p])]}
-        best: dict[int, tuple[float, int, int]] = {}
         for start, n in sorted(windows):
             inside = h[start:start + n - self.shingle_words + 1]
             bag = None
@@ -170,8 +184,8 @@ def _matcher(items: list[tuple[int | None, str]]) -> Callable[[Column], Column]:
 def leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``doc_id, item_id, similarity, first_word, last_word`` for every item found in a row of ``docs``.
 
-    Words are compared in lower case. Items of fewer than five words have no
-    run of words and are never found; null and empty texts match nothing.
+    Words are compared in lower case. Items of fewer than five words are found
+    as exact copies only; null and empty texts match nothing.
     Repeated rows of ``docs`` give repeated results, repeated items one.
     """
     found = None

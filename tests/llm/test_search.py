@@ -173,6 +173,16 @@ def test_benchmark_items_in_documents(spark):
     assert decontamination.clean_documents(docs, items.limit(0)).count() == 7
 
 
+def test_short_benchmark_items_are_found_as_exact_copies():
+    items = [(1, "Only three words."), (2, "four words are here"), (3, "..."), (4, "one two three four five six")]
+    search = decontamination.ItemSearch(items)
+    assert search.matches("only THREE words") == [(1, 1.0, 0, 2)]
+    assert search.matches("a b four words are here, only three words; only three words") == [
+        (1, 1.0, 6, 8), (2, 1.0, 2, 5)]
+    assert search.matches("only three more words") == search.matches(None) == search.matches("...") == []
+    assert decontamination.ItemSearch(items[:1]).matches("these are only three words here") == [(1, 1.0, 2, 4)]
+
+
 def test_hamming_index_finds_all_within_the_radius():
     rnd = random.Random(6)
     prints = {i: rnd.getrandbits(64) for i in range(200)}
