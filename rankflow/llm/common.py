@@ -44,3 +44,18 @@ def number_in_groups(df: DataFrame, group: str, order: list[str], slices: int =
     return (sliced.join(starts, sliced[group].eqNullSafe(starts.g) & (sliced["slice"] == starts.s))
             .withColumn("position", F.col("slice_start") + F.row_number().over(in_slice) - 1)
             .drop("g", "s", "slice", "slice_start"))
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: list[str], count: str, slices: int = 64) -> DataFrame:
+    """``rows`` with the columns of ``table``, null where no row of it has their ``key``.
+
+    ``table`` has each key once, with the ``count`` of rows that have it. Keys
+    that hold more than one in ``slices`` of these are fewer than ``slices``
+    and are broadcast, so that a frequent key does not fill one task. Null keys
+    find nothing.
+    """
+    total = table.agg(F.sum(count)).first()[0] or 0
+    frequent = F.col(count) > total / slices
+    first = rows.join(F.broadcast(table.where(frequent)), key, "left")
+    rest = first.where(F.col(count).isNull()).select(*rows.columns).join(table.where(~frequent), key, "left")
+    return first.where(F.col(count).isNotNull()).unionByName(rest)
