@@ -45,6 +45,22 @@ def encoding(path: str):
     return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
+@lru_cache(maxsize=2)
+def tokenizer(path: str):
+    """The same tokenizer from its JSON file ``path``; slower, but no text is too much for it."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
+def token_ids(text: str, vocabulary: str) -> list[int]:
+    """The token ids of a text of any length, without an end token."""
+    try:
+        return encoding(vocabulary).encode(text, allowed_special="all")
+    except ValueError:  # about a million spaces or line breaks in a row
+        return tokenizer(os.path.splitext(vocabulary)[0] + ".json").encode(text, add_special_tokens=False).ids
+
+
 def cut(n: int, capacity: int) -> list[tuple[int, int]]:
     """Start and length of the pieces of a document of ``n`` tokens: a rest first, then full pieces."""
     rest = n % capacity
@@ -56,18 +72,18 @@ def token_pieces(docs: DataFrame, vocabulary: str, *, id_column: str = "doc_id",
                  capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID, with_ids: bool = True) -> DataFrame:
     """The pieces of every row's text: ``id, piece, start, length, ids_crc32`` and, ``with_ids``, the ``ids``.
 
-    A null or empty text is one piece that holds the end token alone. Repeated
-    rows give repeated pieces.
+    ``vocabulary`` is the path of the rank file; the tokenizer's JSON file lies
+    beside it under the same name. A null or empty text is one piece that holds
+    the end token alone. Repeated rows give repeated pieces.
     """
     kind = docs.schema[id_column].dataType.simpleString()
     schema = f"id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint"
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        enc = encoding(vocabulary)
         for batch in batches:
             rows, texts = [], batch["text"]
             for key, text in zip(batch["id"], texts, strict=True):
-                ids = np.array([*enc.encode(text or "", allowed_special="all"), end_id], dtype="<u4")
+                ids = np.array([*token_ids(text or "", vocabulary), end_id], dtype="<u4")
                 for i, (start, n) in enumerate(cut(len(ids), capacity)):
                     part = ids[start:start + n]
                     rows.append((key, i, start, n, zlib.crc32(part)) + ((part.astype("int32"),) if with_ids else ()))

@@ -82,6 +82,19 @@ def test_special_tokens_are_single_ids():
         assert enc.encode(text, allowed_special="all") == tok.encode(text, add_special_tokens=False).ids
 
 
+def test_very_long_runs_of_spaces_and_line_breaks(spark):
+    tokenizers = pytest.importorskip("tokenizers")
+    folder = os.environ["TOKENIZER_DIR"]
+    tok = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    texts = [f"a{c * 1_100_000}b" for c in (" ", "\n")]
+    packed = packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    for doc_id, pieces in packed.toPandas().sort_values("piece").groupby("doc_id"):
+        ids = np.array([*tok.encode(texts[doc_id], add_special_tokens=False).ids, packing.END_ID], dtype="<u4")
+        assert [zlib.crc32(ids[a:a + n]) for a, n in zip(pieces["start"], pieces["length"], strict=True)] == list(
+            pieces["ids_crc32"])
+        assert pieces["length"].sum() == len(ids)
+
+
 def test_packing_fills_sequences_without_gaps(docs):
     got = packing.pack_documents(docs).toPandas().sort_values(["sequence_id", "offset"])
     filled = got.groupby("sequence_id")["length"]
