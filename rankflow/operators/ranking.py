@@ -52,12 +52,16 @@ from pyspark.sql import functions as F
 from rankflow.functions import is_sink
 from rankflow.functions.rank import next_rank
 from rankflow.session import (
+    checksum,
     default_partitions,
-    shuffle_partitions,
+    free_path,
     new_work_dir,
     open_bucketed,
     path_exists,
     read_small_texts,
+    remove_own,
+    run_dir,
+    shuffle_partitions,
     write_bucketed,
     write_small_text,
 )
@@ -123,12 +127,6 @@ class RankResult:
 EDGES_PER_BUCKET = 16_000_000
 
 
-def bucket_count(edges: DataFrame, edges_per_bucket: int = EDGES_PER_BUCKET) -> int:
-    """Buckets for a graph of known size: the session's shuffle partitions, or more
-    so that no bucket holds more than ``edges_per_bucket`` edges (one count)."""
-    return max(default_partitions(edges.sparkSession), math.ceil(edges.count() / edges_per_bucket))
-
-
 def _bucket_ready(df: DataFrame, key: str, buckets: int) -> DataFrame:
     # Output of an aggregation on `key` is already hash-partitioned on it into
     # spark.sql.shuffle.partitions parts; only repartition when the counts differ,
@@ -150,11 +148,14 @@ def prepare_graph(
 
     ``edges`` has ``src, dst``; rows with a null end are ignored, and so are
     edges that leave the sink. Edges into the sink make their source partly
-    dangling. When ``work_dir`` already holds a prepared graph (a restart), it
-    is reopened instead of rebuilt.
+    dangling. When ``work_dir`` already holds the prepared graph of the same
+    edges (a restart), it is reopened instead of rebuilt; after a run on other
+    edges the graph gets a folder of its own inside ``work_dir``.
     """
     spark = edges.sparkSession
-    work_dir = work_dir or new_work_dir(spark, "rank")
+    edges = _counted_edges(edges, sink_id)
+    work_dir = (new_work_dir(spark, "rank") if work_dir is None else
+                run_dir(spark, work_dir, lambda folder: _holds_edges(spark, folder, edges, sink_id)))
     manifest_path = f"{work_dir}/graph/manifest.json"
     if path_exists(spark, manifest_path):
         return _reopen_graph(spark, work_dir, sink_id)
@@ -164,14 +165,28 @@ def prepare_graph(
         return _build_graph(spark, edges, sink_id, buckets, grow, hot_threshold, work_dir, manifest_path)
 
 
-def _build_graph(spark: SparkSession, edges: DataFrame, sink_id: int | None, buckets: int, grow: bool,
+def _counted_edges(edges: DataFrame, sink_id: int | None) -> DataFrame:
+    e = edges.select(F.col("src").cast("bigint").alias("src"), F.col("dst").cast("bigint").alias("dst"))
+    return e.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & ~is_sink(F.col("src"), sink_id))
+
+
+def _holds_edges(spark: SparkSession, work_dir: str, edges: DataFrame, sink_id: int | None) -> bool | None:
+    if not path_exists(spark, f"{work_dir}/graph/manifest.json"):
+        return None
+    graph = _reopen_graph(spark, work_dir, sink_id)
+    into_sink = graph.vertices.where("out_degree > link_degree").select(
+        F.col("id").alias("src"), F.lit(sink_id).cast("bigint").alias("dst"),
+        (F.col("out_degree") - F.col("link_degree")).alias("mult"))
+    saved = graph.local_edges.unionByName(graph.hot_edges).unionByName(into_sink)
+    return checksum(saved, ["src", "dst"], F.col("mult")) == checksum(edges, ["src", "dst"])
+
+
+def _build_graph(spark: SparkSession, e: DataFrame, sink_id: int | None, buckets: int, grow: bool,
                  hot_threshold: int | None, work_dir: str, manifest_path: str) -> RankGraph:
     # A fresh folder per attempt: an attempt that stopped half-way is never
     # overwritten, and the manifest written last names the finished one.
     graph_dir = f"{work_dir}/graph/attempt-{uuid.uuid4().hex[:12]}"
 
-    e = edges.select(F.col("src").cast("bigint").alias("src"), F.col("dst").cast("bigint").alias("dst"))
-    e = e.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & ~is_sink(F.col("src"), sink_id))
     to_sink = is_sink(F.col("dst"), sink_id)
 
     out_side = e.select(F.col("src").alias("id"), F.lit(1).alias("o"),
@@ -296,12 +311,12 @@ def edge_flows(graph: RankGraph, ranks: DataFrame, share: Column) -> DataFrame:
     return flows
 
 
-def rank_round(graph: RankGraph, ranks: DataFrame, mass: float, variant: Variant,
-               seeds: list[int] | None = None) -> DataFrame:
+def rank_round(graph: RankGraph, ranks: DataFrame, mass: float, variant: Variant) -> DataFrame:
     """The plan of one round: next ``ranks`` (same columns) from the current ones.
 
     ``ranks`` holds the vertex columns plus ``rank`` and is bucketed by ``id``;
     ``mass`` is the dangling mass of ``ranks``. ``previous`` is each vertex's current rank.
+    With a column ``jump``, jumps and dangling rank go to the vertices in these shares.
     """
     d = variant.damping
     n = max(graph.n, 1)  # an empty graph has no rows to update
@@ -311,14 +326,12 @@ def rank_round(graph: RankGraph, ranks: DataFrame, mass: float, variant: Variant
 
     new_rank = next_rank(F.col("inflow"), F.col("has_in"), n, d, variant.teleport_all,
                          dangling_share(mass, n, variant.share_scale))
-    if seeds:
-        # Jumps and dangling rank go to the seeds alone, in equal shares.
-        back = F.lit(((1 - d) + d * mass) / len(seeds))
-        new_rank = (F.coalesce(F.col("inflow"), F.lit(0.0)) * d
-                    + F.when(F.col("id").isin(seeds), back).otherwise(F.lit(0.0)))
+    jump = [c for c in ranks.columns if c == "jump"]
+    if jump:
+        new_rank = F.coalesce(F.col("inflow"), F.lit(0.0)) * d + F.col("jump") * ((1 - d) + d * mass)
     return (ranks.join(inflow, ranks.id == inflow.dst, "left")
             .select("id", "out_degree", "link_degree", "dangle_frac", "has_in", new_rank.alias("rank"),
-                    F.col("rank").alias("previous")))
+                    F.col("rank").alias("previous"), *jump))
 
 
 def _uniform_start(graph: RankGraph) -> tuple[DataFrame, float]:
@@ -326,13 +339,23 @@ def _uniform_start(graph: RankGraph) -> tuple[DataFrame, float]:
     return graph.vertices.withColumn("rank", F.lit(rank)), graph.dangle_sum * rank
 
 
-def _given_start(graph: RankGraph, start: DataFrame) -> tuple[DataFrame, float]:
+def _given_start(graph: RankGraph, start: DataFrame) -> tuple[DataFrame, float, list[int]]:
+    """The given ranks on all vertices, their dangling mass, and their checksum."""
     given = (start.select(F.col("id").cast("bigint").alias("id"), F.col("rank").cast("double").alias("rank"))
              .groupBy("id").agg(F.first("rank", ignorenulls=True).alias("rank")))
     ranks = (graph.vertices.join(given, "id", "left")
              .withColumn("rank", F.coalesce(F.col("rank"), F.lit(0.0))))
     m = ranks.agg(F.coalesce(F.sum(F.col("rank") * F.col("dangle_frac")), F.lit(0.0)).alias("m")).first()
-    return ranks, float(m["m"])
+    return ranks, float(m["m"]), list(checksum(ranks, ["id", "rank"]))
+
+
+def _seed_ranks(graph: RankGraph, seeds: DataFrame) -> DataFrame:
+    """``id, rank``: equal shares for the distinct ids in ``seeds``."""
+    seeds = seeds.select(F.col("id").cast("bigint").alias("id")).distinct()
+    n, known = seeds.count(), seeds.join(graph.vertices, "id", "left_semi").count()
+    if n == 0 or known < n:
+        raise ValueError("there is no seed" if n == 0 else "a seed is not a vertex of the graph")
+    return seeds.withColumn("rank", F.lit(1.0 / n))
 
 
 def iterate(
@@ -343,72 +366,85 @@ def iterate(
     start: DataFrame | None = None,
     on_round: Callable[[int, DataFrame], None] | None = None,
     tolerance: float = 0.0,
-    seeds: list[int] | None = None,
+    accuracy: float = 0.0,
+    seeds: DataFrame | None = None,
+    keep_rounds: bool = False,
 ) -> RankResult:
     """Run ``rounds`` rounds; each round is written under the graph's work folder.
 
     Stops early after a round in which the ranks' absolute changes add up to
-    less than ``tolerance``. With ``seeds`` the walk starts at these vertices
-    and always jumps back to them, which ranks vertices by closeness to them;
-    of the variant only the damping then counts.
+    less than ``tolerance``, or in which no rank changed by more than
+    ``accuracy * (1 - damping) / N``: every rank of a standard run then lies
+    within that share of the value it would settle at, since what a vertex
+    still lacks is at most ``accuracy`` times the rank that jumps alone give it.
+
+    With ``seeds`` (a table of ``id``) the walk starts at these vertices and
+    always jumps back to them, which ranks vertices by closeness to them; of
+    the variant only the damping then counts.
 
     ``start`` optionally gives initial ``id, rank`` (vertices without a row
     start at 0); otherwise every vertex starts at 1/N. ``on_round(i, ranks)``
     runs after round i is written, e.g. to export it as text state. A round
-    already recorded in the work folder (from a stopped run) is not recomputed.
+    already recorded in the work folder (from a stopped run with the same
+    start) is not recomputed. The run removes each of its round tables once two
+    later ones are recorded, unless ``keep_rounds`` is set.
     """
     if rounds < 0:
         raise ValueError("rounds must be >= 0")
     spark = graph.vertices.sparkSession
     progress_path = f"{graph.work_dir}/progress"
-    done = _completed_rounds(spark, progress_path)
-    trace: list[tuple[int, float]] = []
-    options = [variant.damping, variant.teleport_all, variant.share_scale, sorted(seeds or [])]
-    if seeds and start is None:
-        start = spark.createDataFrame([(s, 1.0 / len(seeds)) for s in seeds], "id bigint, rank double")
+    if seeds is not None:
+        start = _seed_ranks(graph, seeds)
+    ranks, mass, mark = (*_uniform_start(graph), None) if start is None else _given_start(graph, start)
+    schema = RANK_DDL
+    if seeds is not None:
+        ranks, schema = ranks.withColumn("jump", F.col("rank")), f"{RANK_DDL}, jump DOUBLE"
+    options = [variant.damping, variant.teleport_all, variant.share_scale, seeds is not None]
+    done = _completed_rounds(spark, progress_path, mark)
     for r in done.values():
         if r["variant"] != options:
             raise ValueError(f"{graph.work_dir} holds rounds of another variant: {r['variant']}")
-    last = max((i for i in done if i <= rounds), default=0)
+    last = _last_usable(spark, done, rounds, keep_rounds)
     if last > 0:
-        ranks = open_bucketed(spark, done[last]["path"], RANK_DDL, "id", graph.buckets, f"round_{last}")
+        ranks = open_bucketed(spark, done[last]["path"], schema, "id", graph.buckets, f"round_{last}")
         mass = done[last]["mass"]
-        trace = [(i, done[i]["total"]) for i in sorted(done) if i <= last]
-    elif start is not None:
-        ranks, mass = _given_start(graph, start)
-    else:
-        ranks, mass = _uniform_start(graph)
+    trace: list[tuple[int, float]] = [(i, done[i]["total"]) for i in range(1, last + 1)]
 
     # Per-round bookkeeping (the on_round export and the progress record) runs in order on one background
     # thread, overlapping with the next round's Spark job, which needs none of
     # it. A round is recorded only after its export, and after the first
     # failure nothing further is recorded, so the records always describe an
     # unbroken run of finished rounds.
-    changes = [done[i]["change"] for i in sorted(done) if i <= last]
-    paths = [done[i]["path"] for i in sorted(done) if i <= last]
-    bookkeeper = _Bookkeeper(spark, progress_path, on_round)
+    changes = [done[i]["change"] for i in range(1, last + 1)]
+    largest = done[last].get("largest", math.inf) if last else math.inf
+    enough = accuracy * (1 - variant.damping) / max(graph.n, 1)
+    paths = [done[i]["path"] for i in range(1, last + 1)]
+    bookkeeper = _Bookkeeper(spark, progress_path, on_round, keep_rounds)
     try:
         with shuffle_partitions(spark, graph.buckets):
             for i in range(last + 1, rounds + 1):
-                if changes and changes[-1] < tolerance:
+                if changes and (changes[-1] < tolerance or accuracy > 0 and largest <= enough):
                     break
                 bookkeeper.raise_if_failed()
                 obs = Observation(f"round_{i}")
-                nxt = rank_round(graph, ranks, mass, variant, seeds).observe(
+                moved = F.abs(F.col("rank") - F.col("previous"))
+                nxt = rank_round(graph, ranks, mass, variant).observe(
                     obs,
                     F.coalesce(F.sum("rank"), F.lit(0.0)).alias("total"),
                     F.coalesce(F.sum(F.col("rank") * F.col("dangle_frac")), F.lit(0.0)).alias("mass"),
-                    F.coalesce(F.sum(F.abs(F.col("rank") - F.col("previous"))), F.lit(0.0)).alias("change"),
+                    F.coalesce(F.sum(moved), F.lit(0.0)).alias("change"),
+                    F.coalesce(F.max(moved), F.lit(0.0)).alias("largest"),
                 )
                 round_dir = f"{graph.work_dir}/rounds/round-{i:05d}-{uuid.uuid4().hex[:8]}"
                 ranks = write_bucketed(nxt, round_dir, "id", graph.buckets, f"round_{i}")
                 total, mass = float(obs.get["total"]), float(obs.get["mass"])
+                largest = float(obs.get["largest"])
                 trace.append((i, total))
                 changes.append(float(obs.get["change"]))
                 paths.append(round_dir)
                 bookkeeper.submit(i, ranks,
                                   {"round": i, "total": total, "mass": mass, "path": round_dir, "change": changes[-1],
-                                   "variant": options})
+                                   "largest": largest, "variant": options, "start": mark})
     finally:
         bookkeeper.close()
     return RankResult(ranks=ranks, trace=trace, rounds_run=len(trace), changes=changes, round_paths=paths)
@@ -418,8 +454,10 @@ class _Bookkeeper:
     """Runs the per-round export and records in order on one background thread."""
 
     def __init__(self, spark: SparkSession, progress_path: str,
-                 on_round: Callable[[int, DataFrame], None] | None) -> None:
+                 on_round: Callable[[int, DataFrame], None] | None, keep_rounds: bool) -> None:
         self._spark = spark
+        self._keep_rounds = keep_rounds
+        self._written: dict[int, str] = {}
         self._progress_path = progress_path
         self._on_round = on_round
         self._pool = ThreadPoolExecutor(max_workers=1, thread_name_prefix="rankflow-rounds")
@@ -439,7 +477,12 @@ class _Bookkeeper:
         try:
             if self._on_round is not None:
                 self._on_round(i, ranks)
-            write_small_text(self._spark, f"{self._progress_path}/round-{i:05d}.json", json.dumps(record))
+            record_path = free_path(self._spark, f"{self._progress_path}/round-{i:05d}.json")
+            write_small_text(self._spark, record_path, json.dumps(record))
+            self._written[i] = record["path"]
+            if not self._keep_rounds and i - 2 in self._written:
+                # Round i - 1 is recorded too, and nothing reads this table any more.
+                remove_own(self._spark, self._written.pop(i - 2))
         except BaseException:
             self._failed.set()
             raise
@@ -457,10 +500,22 @@ class _Bookkeeper:
                 raise f.exception()
 
 
-def _completed_rounds(spark: SparkSession, progress_path: str) -> dict[int, dict]:
+def _completed_rounds(spark: SparkSession, progress_path: str, mark: list[int] | None) -> dict[int, dict]:
+    """The records of the rounds that began with the start ``mark`` stands for, by round."""
     # A round's record is written only after its rank table is complete.
-    records = map(json.loads, read_small_texts(spark, progress_path).values())
-    return {int(r["round"]): r for r in records}
+    found: dict[int, dict] = {}
+    for r in map(json.loads, read_small_texts(spark, progress_path).values()):
+        i = int(r["round"])
+        if r.get("start") == mark and (i not in found or path_exists(spark, r["path"])):
+            found[i] = r
+    return found
+
+
+def _last_usable(spark: SparkSession, done: dict[int, dict], rounds: int, whole: bool) -> int:
+    """The last finished round up to ``rounds`` whose table is still there, with ``whole`` also those before it."""
+    there = (i for i in range(min(rounds, len(done)), 0, -1) if path_exists(spark, done[i]["path"]))
+    last = next(there, 0)
+    return last if not whole or sum(1 for _ in there) == last - 1 else 0
 
 
 def rank_edges(

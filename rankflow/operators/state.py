@@ -10,11 +10,11 @@ and list ``[0]``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankflow.operators.ranking import RankResult, Variant, iterate, prepare_graph
-from rankflow.session import default_partitions, kept_table, new_work_dir
+from rankflow.session import checksum, default_partitions, kept_table, new_work_dir, run_dir, saved_table
 from rankflow.sources.state_text import LIST_DDL, STATE_DDL, round_text_writer
 
 SINK = 0
@@ -104,6 +104,12 @@ def _list_edges(clean: DataFrame) -> DataFrame:
     return clean.select(F.col("id").alias("src"), F.explode(lists).alias("dst"))
 
 
+def _holds_state(spark: SparkSession, work_dir: str, state: DataFrame) -> bool | None:
+    saved = saved_table(spark, work_dir, "clean", STATE_DDL, "id")
+    columns = ["id", "neighbors", "rank"]
+    return None if saved is None else checksum(saved, columns) == checksum(_clean(state), columns)
+
+
 def run_state_rounds(
     state: DataFrame,
     rounds: int,
@@ -118,10 +124,16 @@ def run_state_rounds(
     The vertex set and N are fixed by the first round. Output lists are
     sorted; a vertex without a row gets ``[]``. The state is cleaned and
     written once, bucketed by id, and everything after reads that table. With
-    ``text_dir`` every round is also written there as state lines.
+    ``text_dir`` every round is also written there as state lines. A run on
+    the same state in the same ``work_dir`` goes on where the last one stopped;
+    one on another state starts anew, with folders of its own for its tables
+    and its text.
     """
     spark = state.sparkSession
-    work_dir = work_dir or new_work_dir(spark, "state")
+    base = work_dir = work_dir or new_work_dir(spark, "state")
+    work_dir = run_dir(spark, work_dir, lambda folder: _holds_state(spark, folder, state))
+    if text_dir is not None and work_dir != base:
+        text_dir = f"{text_dir}-{work_dir.rpartition('/')[2]}"
     clean = kept_table(spark, work_dir, "clean", STATE_DDL, "id", lambda: (_clean(state), default_partitions(spark)))
     graph = prepare_graph(_list_edges(clean), sink_id=SINK, buckets=buckets, work_dir=work_dir)
     empty = F.array().cast("array<bigint>")

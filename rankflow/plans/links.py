@@ -94,7 +94,7 @@ def initial_state(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     out_dir = out_dir or new_work_dir(spark, "initial-state")
     state = g.initial_state(crawl_links(spark, data_dir), SINK)
-    write_state_text(state, f"{out_dir}/state")
+    write_state_text(state, free_path(spark, f"{out_dir}/state"))
     return state
 
 
@@ -114,14 +114,16 @@ def rank_links(
     write_state_rounds: bool = False,
     buckets: int | None = None,
     tolerance: float = 0.0,
+    keep_rounds: bool = False,
 ) -> RankResult:
-    """Rank the crawl graph. Each round's rank table stays in ``work_dir`` for a restart;
+    """Rank the crawl graph. The last rounds' rank tables stay in ``work_dir`` for a restart, all with ``keep_rounds``;
     with ``write_state_rounds`` each round is also written as state text lines."""
     work_dir = work_dir or new_work_dir(spark, "links-rank")
     edges = crawl_links(spark, data_dir)
     graph = prepare_graph(edges, buckets=buckets, work_dir=work_dir)
-    hook = round_text_writer(closed_lists(edges, graph), f"{work_dir}/state") if write_state_rounds else None
-    result = iterate(graph, rounds, variant, on_round=hook, tolerance=tolerance)
+    hook = round_text_writer(closed_lists(edges, graph), f"{graph.work_dir}/state") if write_state_rounds else None
+    result = iterate(graph, rounds, variant, on_round=hook, tolerance=tolerance,
+                     keep_rounds=keep_rounds)
     result.ranks = result.ranks.select("id", "rank")
     for i, total in result.trace:
         log.info("total rank after round %d: %r", i, total)
@@ -203,25 +205,38 @@ def converged_ranks(spark: SparkSession, data_dir: str, tolerance: float = 1e-6,
                                F.lit(result.changes[-1] < tolerance).alias("converged"))
 
 
-def seeded_ranks(spark: SparkSession, data_dir: str, seeds: list[int] | None = None, rounds: int = 10) -> DataFrame:
+def most_linked(edges: DataFrame) -> DataFrame:
+    """One row ``id``: the page that most links enter, the lowest id on ties."""
+    return g.in_degrees(edges).orderBy(F.desc("in_degree"), "id").limit(1).select("id")
+
+
+def chosen_pages(edges: DataFrame, seeds: DataFrame | list[int] | None) -> DataFrame:
+    """``seeds`` as a table ``id``; None stands for the page that most links enter."""
+    if seeds is None:
+        return most_linked(edges)
+    return seeds if isinstance(seeds, DataFrame) else edges.sparkSession.createDataFrame([(s,) for s in seeds],
+                                                                                         "id bigint")
+
+
+def seeded_ranks(spark: SparkSession, data_dir: str, seeds: DataFrame | list[int] | None = None,
+                 rounds: int = 10) -> DataFrame:
     """How close each page is to the ``seeds``: ranks of a walk that always returns to them.
 
+    ``seeds`` are ids or a table of them, pages of the graph and at least one.
     By default the seed is the page that most links enter, the lowest id on ties.
     """
     edges = crawl_links(spark, data_dir)
-    if seeds is None:
-        seeds = [r["id"] for r in g.in_degrees(edges).orderBy(F.desc("in_degree"), "id").limit(1).collect()]
     graph = prepare_graph(edges, work_dir=new_work_dir(spark, "seeded-ranks"))
-    if graph.n and graph.vertices.where(F.col("id").isin(seeds)).count() != len(set(seeds)):
-        raise ValueError("a seed is not a page of the graph")
-    return iterate(graph, rounds, STANDARD, seeds=sorted(set(seeds))).ranks.select("id", "rank")
+    if graph.n == 0 and seeds is None:
+        return graph.vertices.select("id", F.lit(0.0).alias("rank"))
+    return iterate(graph, rounds, STANDARD, seeds=chosen_pages(edges, seeds)).ranks.select("id", "rank")
 
 
 def rank_changes(spark: SparkSession, data_dir: str, rounds: int = 10) -> DataFrame:
     """``iteration, id, change``: how far each page's standard rank moved in every round."""
     if rounds < 1:
         raise ValueError("need rounds >= 1")
-    paths = rank_links(spark, data_dir, STANDARD, rounds).round_paths
+    paths = rank_links(spark, data_dir, STANDARD, rounds, keep_rounds=True).round_paths
     tables = [spark.read.parquet(path).select(F.lit(i).alias("iteration"), "id",
                                               (F.col("rank") - F.col("previous")).alias("change"))
               for i, path in enumerate(paths, 1)]
@@ -231,5 +246,6 @@ def rank_changes(spark: SparkSession, data_dir: str, rounds: int = 10) -> DataFr
 def edge_lines_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the links as headerless ``src,dst`` lines and read the folder back."""
     out_dir = out_dir or new_work_dir(spark, "edge-lines")
-    write_edge_text(read_table(spark, data_dir, "links"), f"{out_dir}/edges")
-    return read_edge_text(spark, f"{out_dir}/edges")
+    path = free_path(spark, f"{out_dir}/edges")
+    write_edge_text(read_table(spark, data_dir, "links"), path)
+    return read_edge_text(spark, path)

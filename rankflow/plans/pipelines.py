@@ -25,6 +25,7 @@ from rankflow.sources.rank_text import read_rank_text, read_total_text, total_fr
 from rankflow.sources.spec_text import parse_spec_lines
 from rankflow.sources.state_text import read_state_text, round_text_writer, write_state_text
 from rankflow.sources.tables import read_table
+from rankflow.sources.text_folder import read_lines
 
 SINK = 0
 ROUNDS = 10
@@ -40,6 +41,13 @@ def edge_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "link_lines").select("file_name", "line_no", "landed_at", "line")
 
 
+def _rank_lines(ranks: DataFrame, out_dir: str) -> DataFrame:
+    """``ranks``, written as ``(id,rank)`` lines and read back."""
+    path = free_path(ranks.sparkSession, f"{out_dir}/ranks")
+    write_rank_text(ranks, path)
+    return read_rank_text(ranks.sparkSession, path)
+
+
 def _total_line(ranks: DataFrame, out_dir: str) -> DataFrame:
     """The labelled total of ``ranks``, written as one text line and read back."""
     path = free_path(ranks.sparkSession, f"{out_dir}/total")
@@ -51,7 +59,7 @@ def usable_specs(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """``spec_file, line_no, k`` of every usable spec line; the quarantine goes to ``out_dir/rejects``."""
     out_dir = out_dir or new_work_dir(spark, "spec-parse")
     valid, rejects = parse_spec_lines(spec_lines(spark, data_dir))
-    rejects.write.mode("error").parquet(f"{out_dir}/rejects")
+    rejects.write.mode("error").parquet(free_path(spark, f"{out_dir}/rejects"))
     return valid
 
 
@@ -94,7 +102,7 @@ def lossy_specs_total(spark: SparkSession, data_dir: str, out_dir: str | None =
     if graph.n == 0:
         raise ValueError("no usable spec line")
     result = iterate(graph, ROUNDS, LOSSY,
-                     on_round=round_text_writer(closed_lists(edges, graph), f"{out_dir}/state"))
+                     on_round=round_text_writer(closed_lists(edges, graph), f"{graph.work_dir}/state"))
     return _total_line(result.ranks, out_dir)
 
 
@@ -102,8 +110,9 @@ def edge_files_to_state(spark: SparkSession, data_dir: str, out_dir: str | None
     """Graph-building entry point: validate edge lines, write the starting state as text, read it back."""
     out_dir = out_dir or new_work_dir(spark, "build-state")
     edges, _ = ingest_edge_lines(edge_lines(spark, data_dir), free_path(spark, f"{out_dir}/ingest"))
-    write_state_text(initial_state(edges.select("src", "dst"), SINK), f"{out_dir}/state")
-    state, _ = read_state_text(spark, f"{out_dir}/state")
+    lines = free_path(spark, f"{out_dir}/state")
+    write_state_text(initial_state(edges.select("src", "dst"), SINK), lines)
+    state, _ = read_state_text(spark, lines)
     return state
 
 
@@ -112,8 +121,7 @@ def edge_files_standard_ranks(spark: SparkSession, data_dir: str, out_dir: str |
     out_dir = out_dir or new_work_dir(spark, "edge-files-ranks")
     edges, _ = ingest_edge_lines(edge_lines(spark, data_dir), free_path(spark, f"{out_dir}/ingest"))
     result = rank_edges(edges.select("src", "dst"), ROUNDS, STANDARD, sink_id=SINK, work_dir=f"{out_dir}/run")
-    write_rank_text(result.ranks, f"{out_dir}/ranks")
-    return read_rank_text(spark, f"{out_dir}/ranks")
+    return _rank_lines(result.ranks, out_dir)
 
 
 def rank_edge_folder(spark: SparkSession, in_dir: str, out_dir: str) -> DataFrame:
@@ -123,14 +131,11 @@ def rank_edge_folder(spark: SparkSession, in_dir: str, out_dir: str) -> DataFram
     reason; the ranks are written to ``out_dir/ranks`` as ``(id,rank)`` lines
     and read back. Lines end at LF, CR or CRLF.
     """
-    lines = (spark.read.option("recursiveFileLookup", "true").text(in_dir)
-             .select(F.col("_metadata.file_path").alias("file_name"), F.lit(None).cast("bigint").alias("line_no"),
-                     F.col("value").alias("line"), F.lit(None).cast("timestamp").alias("first_landed_at")))
+    lines = read_lines(spark, in_dir).select("file_name", F.lit(None).cast("bigint").alias("line_no"), "line",
+                                             F.lit(None).cast("timestamp").alias("first_landed_at"))
     edges = write_classified(lines, free_path(spark, f"{out_dir}/ingest"))[0]
     result = rank_edges(edges.select("src", "dst"), ROUNDS, STANDARD, sink_id=SINK, work_dir=f"{out_dir}/run")
-    ranks = free_path(spark, f"{out_dir}/ranks")
-    write_rank_text(result.ranks, ranks)
-    return read_rank_text(spark, ranks)
+    return _rank_lines(result.ranks, out_dir)
 
 
 def edge_files_rank_refresh(spark: SparkSession, data_dir: str, landed_since: str = "2026-10-25T00:00:00Z",
@@ -166,13 +171,13 @@ def edge_files_lossy_total(spark: SparkSession, data_dir: str, out_dir: str | No
 def edge_parse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Valid edges of the landed lines, written to a table beside the quarantine."""
     out_dir = out_dir or new_work_dir(spark, "edge-parse")
-    return ingest_edge_lines(edge_lines(spark, data_dir), out_dir)[0]
+    return ingest_edge_lines(edge_lines(spark, data_dir), free_path(spark, f"{out_dir}/ingest"))[0]
 
 
 def edge_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantined landed edge lines with the reason."""
     out_dir = out_dir or new_work_dir(spark, "edge-rejects")
-    return ingest_edge_lines(edge_lines(spark, data_dir), out_dir)[1]
+    return ingest_edge_lines(edge_lines(spark, data_dir), free_path(spark, f"{out_dir}/ingest"))[1]
 
 
 def chain_ranks(spark: SparkSession, k: int, out_dir: str | None = None, max_id: int = 100) -> DataFrame:
@@ -180,8 +185,7 @@ def chain_ranks(spark: SparkSession, k: int, out_dir: str | None = None, max_id:
     sink, the sink row added with rank 0, ids up to ``max_id`` written as ``(id,rank)`` lines."""
     out_dir = out_dir or new_work_dir(spark, "chain-ranks")
     result = rank_edges(chain_graph(spark, k), ROUNDS, UNDAMPED, sink_id=SINK, work_dir=f"{out_dir}/run")
-    write_rank_text(filter_vertices(with_sink_row(result.ranks, SINK), max_id), f"{out_dir}/ranks")
-    return read_rank_text(spark, f"{out_dir}/ranks")
+    return _rank_lines(filter_vertices(with_sink_row(result.ranks, SINK), max_id), out_dir)
 
 
 def undamped_specs_ranks(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -193,8 +197,7 @@ def undamped_specs_ranks(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or new_work_dir(spark, "specs-undamped")
     edges = generate_edge_files(spec_lines(spark, data_dir), out_dir).select("src", "dst")
     result = rank_edges(edges, ROUNDS, UNDAMPED, sink_id=SINK, work_dir=f"{out_dir}/run")
-    write_rank_text(filter_vertices(with_sink_row(result.ranks, SINK), max_id), f"{out_dir}/ranks")
-    return read_rank_text(spark, f"{out_dir}/ranks")
+    return _rank_lines(filter_vertices(with_sink_row(result.ranks, SINK), max_id), out_dir)
 
 
 def chain_total(spark: SparkSession, k: int, out_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rankflow.operators import state as st
 from rankflow.operators.ranking import LOSSY, STANDARD, UNDAMPED, Variant
-from rankflow.session import new_work_dir
+from rankflow.session import free_path, new_work_dir
 from rankflow.sources.rank_text import read_rank_text, read_total_text, total_frame, write_rank_text, write_total_text
 from rankflow.sources.state_text import (
     parse_state_lines,
@@ -38,7 +38,7 @@ def parsed_state(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """State rows read from the saved text lines; the quarantine goes to ``out_dir/rejects``."""
     out_dir = out_dir or new_work_dir(spark, "state-parse")
     state, rejects = parse_state_lines(state_lines(spark, data_dir))
-    rejects.write.mode("error").parquet(f"{out_dir}/rejects")
+    rejects.write.mode("error").parquet(free_path(spark, f"{out_dir}/rejects"))
     return state
 
 
@@ -148,7 +148,7 @@ def lossy_state_round(spark: SparkSession, data_dir: str, out_dir: str | None =
     round, next state written as text lines under ``out_dir/state/round-01``."""
     out_dir = out_dir or new_work_dir(spark, "lossy-round")
     state, rejects = parse_state_lines(state_lines(spark, data_dir))
-    rejects.write.mode("error").parquet(f"{out_dir}/rejects")
+    rejects.write.mode("error").parquet(free_path(spark, f"{out_dir}/rejects"))
     return run_rounds_with_state(state, 1, LOSSY, out_dir)
 
 
@@ -156,29 +156,33 @@ def state_total_line(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Total job: sum the ranks of the parsed text state and write ``final PR<TAB>total``."""
     out_dir = out_dir or new_work_dir(spark, "state-total")
     state, rejects = parse_state_lines(state_lines(spark, data_dir))
-    rejects.write.mode("error").parquet(f"{out_dir}/rejects")
-    write_total_text(total_frame(state), f"{out_dir}/total")
-    return read_total_text(spark, f"{out_dir}/total")
+    rejects.write.mode("error").parquet(free_path(spark, f"{out_dir}/rejects"))
+    path = free_path(spark, f"{out_dir}/total")
+    write_total_text(total_frame(state), path)
+    return read_total_text(spark, path)
 
 
 def rank_total_line(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sum the ranks of the typed state (copies once, nulls as 0) and write the total line."""
     out_dir = out_dir or new_work_dir(spark, "rank-total")
-    write_total_text(total_frame(st.distinct_state(saved_state(spark, data_dir))), f"{out_dir}/total")
-    return read_total_text(spark, f"{out_dir}/total")
+    path = free_path(spark, f"{out_dir}/total")
+    write_total_text(total_frame(st.distinct_state(saved_state(spark, data_dir))), path)
+    return read_total_text(spark, path)
 
 
 def rank_lines_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the saved ranks as ``(id,rank)`` lines and read them back."""
     out_dir = out_dir or new_work_dir(spark, "rank-lines")
     ranks = saved_state(spark, data_dir).select("id", "rank").distinct()
-    write_rank_text(ranks, f"{out_dir}/ranks")
-    return read_rank_text(spark, f"{out_dir}/ranks")
+    path = free_path(spark, f"{out_dir}/ranks")
+    write_rank_text(ranks, path)
+    return read_rank_text(spark, path)
 
 
 def state_lines_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the typed state as text lines and read the folder back by the text rules."""
     out_dir = out_dir or new_work_dir(spark, "state-lines")
-    write_state_text(st.distinct_state(saved_state(spark, data_dir)), f"{out_dir}/state")
-    state, _ = read_state_text(spark, f"{out_dir}/state")
+    path = free_path(spark, f"{out_dir}/state")
+    write_state_text(st.distinct_state(saved_state(spark, data_dir)), path)
+    state, _ = read_state_text(spark, path)
     return state

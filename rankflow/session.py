@@ -13,7 +13,8 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Ends the names of records that are still being written.
 UNFINISHED = ".unfinished"
@@ -135,6 +136,45 @@ def free_path(spark: SparkSession, path: str) -> str:
     return f"{path}-{uuid.uuid4().hex[:12]}" if path_exists(spark, path) else path
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling run has written itself."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
+
+
+def checksum(rows: DataFrame, columns: list[str], times: Column | None = None) -> tuple[int, ...]:
+    """A number for the rows of a table, whatever their order. A row stands for ``times`` equal ones."""
+    times = F.lit(1) if times is None else times
+    h = F.xxhash64(*columns)
+    # Three parts of the hash, so that the sums of trillions of rows fit 64 bits.
+    parts = [F.sum(times * F.shiftright(h, 21 * i).bitwiseAND(F.lit((1 << 21) - 1))) for i in range(3)]
+    return tuple(v or 0 for v in rows.agg(F.sum(times), *parts).first())
+
+
+def run_dir(spark: SparkSession, work_dir: str, holds: Callable[[str], bool | None]) -> str:
+    """The folder for the tables of a run: ``work_dir``, or a new one inside it after a run on another input.
+
+    ``holds(folder)`` says whether the tables in a folder were made from the
+    present input; None if it has none. Only the last run's folder is asked.
+    """
+    later = read_small_texts(spark, f"{work_dir}/inputs")
+    last = later[max(later)] if later else work_dir
+    if holds(last) is not False:
+        return last
+    folder = f"{work_dir}/input-{uuid.uuid4().hex[:12]}"
+    write_small_text(spark, f"{work_dir}/inputs/{len(later) + 1:05d}.txt", folder)
+    return folder
+
+
+def saved_table(spark: SparkSession, work_dir: str, name: str, schema_ddl: str, key: str) -> DataFrame | None:
+    """The table ``name`` that ``kept_table`` has written in ``work_dir``, if it has."""
+    records = read_small_texts(spark, f"{work_dir}/tables")
+    if f"{name}.json" not in records:
+        return None
+    saved = json.loads(records[f"{name}.json"])
+    return open_bucketed(spark, saved["path"], schema_ddl, key, saved["buckets"], name)
+
+
 def kept_table(spark: SparkSession, work_dir: str, name: str, schema_ddl: str, key: str,
                build: Callable[[], tuple[DataFrame, int]]) -> DataFrame:
     """A bucketed table of a run that is built once and reopened by later attempts.
@@ -143,10 +183,9 @@ def kept_table(spark: SparkSession, work_dir: str, name: str, schema_ddl: str, k
     folder; a record written last names the folder and the count, so a table
     that a stopped attempt left half-written is never used.
     """
-    records = read_small_texts(spark, f"{work_dir}/tables")
-    if f"{name}.json" in records:
-        saved = json.loads(records[f"{name}.json"])
-        return open_bucketed(spark, saved["path"], schema_ddl, key, saved["buckets"], name)
+    saved = saved_table(spark, work_dir, name, schema_ddl, key)
+    if saved is not None:
+        return saved
     df, buckets = build()
     if buckets != default_partitions(spark):
         df = df.repartition(buckets, key)

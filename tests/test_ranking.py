@@ -181,12 +181,9 @@ def test_export_hook_sees_every_round_in_order(spark):
     assert [i for i, _ in result.trace] == [1, 2, 3, 4, 5]
 
 
-def test_bucket_count_grows_with_the_input(spark):
-    from rankflow.operators.ranking import bucket_count
+def test_rounds_keep_a_given_bucket_count(spark):
     e = edges_df(spark, [(i, i + 1) for i in range(1000)])
-    assert bucket_count(e) == 8
-    assert bucket_count(e, edges_per_bucket=10) == 100
-    g = prepare_graph(e, buckets=bucket_count(e, edges_per_bucket=50))
+    g = prepare_graph(e, buckets=20)
     assert g.buckets == 20
     ranks = iterate(g, 2, STANDARD).ranks
     assert ranks.count() == 1001
