@@ -17,7 +17,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from rankflow.plans import business, float32, links, pipelines, state_jobs
+from rankflow.plans import business, float32, link_structure, links, pipelines, state_jobs
 
 # Job name -> function of (spark, data_dir).
 JOBS = {
@@ -35,6 +35,11 @@ JOBS = {
     "links_convergence": links.converged_ranks,
     "link_rank_changes": links.rank_changes,
     "seeded_links_ranks": links.seeded_ranks,
+    "link_seed_distance": link_structure.seed_distances,
+    "link_core_numbers": link_structure.core_numbers,
+    "link_clustering": link_structure.clustering,
+    "link_bow_tie": link_structure.bow_tie,
+    "link_hubs_authorities": link_structure.hub_scores,
     "edge_files_rank_refresh": pipelines.edge_files_rank_refresh,
     "lossy_links_total": links.lossy_total,
     "standard_links_mass_trace": links.standard_mass_trace,
