@@ -10,6 +10,7 @@ lengths.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -75,35 +76,49 @@ class LineField:
     pair: np.ndarray
 
 
-def _log_sum(a: np.ndarray, axis: int) -> np.ndarray:
-    top = a.max(axis=axis, keepdims=True)
-    return np.log(np.exp(a - top).sum(axis=axis)) + top.squeeze(axis)
+def messages(steps: np.ndarray) -> np.ndarray:
+    """What a chain of 2 x 2 matrices of logarithms passes on after each step, up to a constant of the step.
+
+    The chain is cut into blocks of equal length. All blocks multiply their
+    matrices at the same time, and each then starts from what the one before
+    it passes on, so the loops take about twice the square root of its length.
+    """
+    width = math.isqrt(len(steps)) + 1
+    blocks = np.zeros((-(-len(steps) // width), width, 2, 2))
+    blocks.reshape(-1, 2, 2)[:len(steps)] = steps
+    for t in range(1, width):
+        before, now = blocks[:, t - 1], blocks[:, t]
+        blocks[:, t] = np.logaddexp(before[:, :, :1] + now[:, None, 0], before[:, :, 1:] + now[:, None, 1])
+    start = np.zeros((len(blocks), 2))
+    for i in range(1, len(blocks)):
+        passed = np.logaddexp(*(start[i - 1][:, None] + blocks[i - 1, -1]))
+        start[i] = passed - passed.max()
+    return np.logaddexp(start[:, None, :1] + blocks[:, :, 0], start[:, None, 1:] + blocks[:, :, 1]
+                        ).reshape(-1, 2)[:len(steps)]
 
 
 def marginals(lift: np.ndarray, counts: np.ndarray, pair: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Forward-backward over all texts at once: each line's probability of being good, and expected label pairs.
 
-    ``lift`` is the log-odds of each line on its own; lines of a text stand together.
+    ``lift`` is the log-odds of each line on its own; lines of a text stand
+    together. All texts form one chain, in which nothing passes from one text
+    to the next.
     """
-    first = np.concatenate([[0], np.cumsum(counts)[:-1]]).astype("int64")
-    order = np.argsort(-counts, kind="stable")
-    first, left = first[order], counts[order]
+    if not len(lift):
+        return np.zeros(0), np.zeros((2, 2))
+    inside = np.ones(len(lift), dtype=bool)  # lines with one before them in their text
+    inside[np.concatenate([[0], np.cumsum(counts)[:-1]]).astype("int64")] = False
     alone = np.column_stack([np.zeros(len(lift)), lift])
-    ahead, behind = alone.copy(), np.zeros_like(alone)
-    longest = int(left[0]) if len(left) else 0
-    open_at = [int(np.searchsorted(-left, -t, side="left")) for t in range(longest + 1)]  # texts of over t lines
-    for t in range(1, longest):
-        i = first[:open_at[t]] + t
-        ahead[i] += _log_sum(ahead[i - 1][:, :, None] + pair, 1)
-    pairs = np.zeros((2, 2))
-    for t in range(longest - 1, 0, -1):
-        i = first[:open_at[t]] + t
-        onward = pair + (alone[i] + behind[i])[:, None, :]
-        behind[i - 1] = _log_sum(onward, 2)
-        both = ahead[i - 1][:, :, None] + onward
-        pairs += np.exp(both - _log_sum(both.reshape(len(i), 4), 1)[:, None, None]).sum(axis=0)
+    steps = alone[:, None, :] + np.where(inside[:, None, None], pair, 0.0)
+    ahead = messages(steps)
+    back = np.where(inside[:, None, None], steps, 0.0).transpose(0, 2, 1)
+    behind = messages(np.roll(back, -1, axis=0)[::-1])[::-1]
+    at = np.flatnonzero(inside)
+    both = ahead[at - 1][:, :, None] + steps[at] + behind[at][:, None, :]
+    both = np.exp(both - both.max(axis=(1, 2), keepdims=True))
     odds = ahead + behind
-    return 1 / (1 + np.exp(np.clip(odds[:, 0] - odds[:, 1], -500, 500))), pairs
+    return (1 / (1 + np.exp(np.clip(odds[:, 0] - odds[:, 1], -500, 500))),
+            (both / both.sum(axis=(1, 2), keepdims=True)).sum(axis=0))
 
 
 def fit(texts: list[str], good: list[int], steps: int = 300, decay: float = 1e-4) -> LineField:
