@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankflow.llm.common import documents, written
+from rankflow.llm.common import documents, look_up, written
 from rankflow.llm.components import components
 
 BITS = 64
@@ -168,7 +168,8 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS, radi
     if none has an id. Repeated rows each get a row.
     """
     prints = written(fingerprints(docs, shingle_words, id_column=id_column, text_column=text_column), "fingerprints")
-    distinct = written(prints.groupBy("fp").agg(F.min("id").alias("rep")), "distinct")
+    distinct = written(prints.groupBy("fp").agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("n")),
+                       "distinct")
     named = distinct.where(F.col("rep").isNotNull())
     buckets = _buckets(named, covering_masks(radius))
     sizes = (buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -180,8 +181,8 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS, radi
     groups = components(links)
     labelled = (distinct.join(groups.select(F.col("id.fp").alias("f"), F.col("component").alias("least")),
                               F.col("fp") == F.col("f"), "left")
-                .select(F.col("fp").alias("f"), F.coalesce("least", F.struct("rep", "fp")).alias("least")))
-    return (prints.join(labelled, F.col("fp") == F.col("f"))
+                .select("fp", "n", F.coalesce("least", F.struct("rep", "fp")).alias("least")))
+    return (look_up(prints, written(labelled, "groups"), ["fp"], "n")
             .select("id", "text_key", "fp", F.col("least.rep").alias("component"),
                     F.coalesce(F.struct("id", "fp") == F.col("least"), F.lit(False)).alias("first")))
 
