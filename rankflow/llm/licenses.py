@@ -41,19 +41,49 @@ NOTICES = [
             "General Public License as published by the Free Software Foundation"),
     ("gpl", "is licensed under the GNU General Public License"),
     ("gpl", "under the terms of the GNU General Public License"),
+    ("lgpl", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+             "Lesser General Public License as published by the Free Software Foundation"),
+    ("lgpl", "is licensed under the GNU Lesser General Public License"),
+    ("lgpl", "under the terms of the GNU Lesser General Public License"),
+    ("agpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+             "Affero General Public License as published by the Free Software Foundation"),
+    ("agpl", "is licensed under the GNU Affero General Public License"),
+    ("agpl", "under the terms of the GNU Affero General Public License"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("ncsa", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+             "associated documentation files, to deal with the Software without restriction"),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
     ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License"),
     ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial"),
     ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike"),
     ("cc-by-nd", "This work is licensed under a Creative Commons Attribution-NoDerivatives"),
+    ("cc-by-nc-sa", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike"),
+    ("cc-by-nc-nd", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("cc-by-sa", "CC BY-SA"),
+    ("cc-by-nd", "CC BY-ND"),
+    ("cc-by-nc-sa", "CC BY-NC-SA"),
+    ("cc-by-nc-nd", "CC BY-NC-ND"),
+    ("cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights "
+            "to this work"),
+    ("cc0", "to the public domain under CC0"),
+    ("cc0", "under the Creative Commons CC0"),
+    ("cc0", "under the CC0 1.0"),
 ]
 # Runs that tell a license from others of like wording. A notice with such a label needs one marked True and has none
-# marked False. Each stands where the notice has its first two words.
+# marked False. Each stands where the notice has its first two words, which may be the notice's last.
 MARKS = [
     ("apache-2", "the apache license", True),
     ("apache-2", "the apache software", True),
     ("gpl", "gnu general public", True),
     ("gpl", "the gnu gpl", True),
+    ("lgpl", "gnu lesser general", True),
+    ("lgpl", "the gnu lgpl", True),
+    ("agpl", "gnu affero general", True),
+    ("agpl", "the gnu agpl", True),
+    ("mit", "to deal with", False),
+    ("ncsa", "to deal with", True),
     ("cc-by-nc", "commons attribution noncommercial", True),
     ("cc-by-nc", "commons attribution non", True),
     ("cc-by-sa", "commons attribution sharealike", True),
@@ -61,6 +91,18 @@ MARKS = [
     ("cc-by-nd", "commons attribution noderivatives", True),
     ("cc-by-nd", "commons attribution noderivs", True),
     ("cc-by-nd", "commons attribution no", True),
+    ("cc-by-sa", "cc by sa", True),
+    ("cc-by-nd", "cc by nd", True),
+    ("cc-by-nc", "attribution noncommercial sharealike", False),
+    ("cc-by-nc", "attribution noncommercial noderivatives", False),
+    ("cc-by-nc-sa", "attribution noncommercial sharealike", True),
+    ("cc-by-nc-sa", "by nc sa", True),
+    ("cc-by-nc-nd", "attribution noncommercial noderivatives", True),
+    ("cc-by-nc-nd", "by nc nd", True),
+    ("cc0", "domain under cc0", True),
+    ("cc0", "creative commons cc0", True),
+    ("cc0", "under the cc0", True),
+    ("cc0", "waived all copyright", True),
     *[("cc-by", f"commons attribution {other}", False)
       for other in ("noncommercial", "non", "sharealike", "share", "noderivatives", "noderivs", "no")],
 ]
@@ -87,12 +129,12 @@ def template_runs(spark: SparkSession, phrases: list[tuple[str, str]], notices:
     table = (spark.createDataFrame(rows, "template int, label string, phrase boolean, text string")
              .withColumn("w", words(F.col("text"))).where(F.size("w") >= RUN))
     plain = (table.withColumn("total", F.size("w") - (RUN - 1))
-             .select("template", "label", "phrase", "total", F.posexplode(F.slice(runs(F.col("w")), 1, F.col("total")))
+             .select("template", "label", "phrase", "total", F.posexplode(F.slice(runs(F.col("w")), 1, F.col("total") + 1))
                      .alias("at", "run_text")))
     needy = [label for label, _, needed in marks if needed]
     marked = spark.createDataFrame(marks, "of string, mark_text string, mark boolean")
     same_place = F.substring_index("run_text", " ", 2) == F.substring_index("mark_text", " ", 2)
-    return (plain.withColumn("mark", F.when(F.col("phrase") | ~F.col("label").isin(needy), True))
+    return (plain.where("at < total").withColumn("mark", F.when(F.col("phrase") | ~F.col("label").isin(needy), True))
             .unionByName(plain.join(marked, ~F.col("phrase") & (F.col("label") == F.col("of")) & same_place)
                          .select("template", "label", "phrase", "total", "at", F.col("mark_text").alias("run_text"),
                                  "mark")))
@@ -135,7 +177,8 @@ def license_spans(docs: DataFrame, *, id_column: str = "doc_id", text_column: st
     far = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(row) > max_shift, F.lit(True)) | F.col("phrase")
     copies = (diagonals.withColumn("copy", F.sum(far.cast("int")).over(row))
               .groupBy("id", "text_key", "template", "label", "phrase", "total", "copy")
-              .agg((F.size(F.array_distinct(F.flatten(F.collect_list("at")))) / F.first("total")).alias("share"),
+              .agg(F.least(F.size(F.array_distinct(F.flatten(F.collect_list("at")))) / F.first("total"), F.lit(1.0))
+                   .alias("share"),
                    F.min("first").alias("first"), F.max("last").alias("last"), F.sum("hits").alias("hits"),
                    (F.max("some") & F.min("all")).alias("told")))
     span = F.struct(F.col("first").cast("bigint").alias("first_word"),

@@ -45,7 +45,10 @@ def test_license_phrases_and_notices(spark):
 def test_short_license_statements(spark):
     given = {"This work is licensed under the GNU General Public License, version 3.": {"gpl"},
              "Released under the terms of the GNU GPL.": {"gpl"},
-             "This work is licensed under the GNU Lesser General Public License.": set(),
+             "This work is licensed under the GNU Lesser General Public License.": {"lgpl"},
+             "Used under the terms of the GNU Affero General Public License": {"agpl"},
+             "This text is under CC BY-SA 4.0": {"cc-by-sa"}, "This text is dedicated to the public domain under CC0":
+             {"cc0"}, "This law is in the public domain under some conditions": set(),
              "The GNU General Public License was first published in 1989.": set()}
     rows = licenses.license_spans(texts(spark, list(given))).collect()
     assert {r["id"]: {s["label"] for s in r["spans"]} for r in rows} == dict(enumerate(given.values()))
@@ -54,12 +57,21 @@ def test_short_license_statements(spark):
 
 def test_licenses_of_like_wording_are_told_apart(spark):
     start = "This work is licensed under a Creative Commons Attribution"
-    apache = dict(licenses.NOTICES)["apache-2"]
+    notice = dict(reversed(licenses.NOTICES))
+    apache, gpl, granted = notice["apache-2"], notice["gpl"], notice["mit"]
     given = {f"{start} 4.0 International License": {"cc-by"}, f"{start} 3.0 Unported License": {"cc-by"},
              f"{start}.": {"cc-by"}, f"{start}-NonCommercial 4.0 International License": {"cc-by-nc"},
              f"{start}-Non-Commercial 4.0 License": {"cc-by-nc"},
              f"{start}-ShareAlike 4.0 International License": {"cc-by-sa"},
              f"{start}-NoDerivatives 4.0 International License": {"cc-by-nd"},
+             f"{start}-NonCommercial-ShareAlike 4.0 International License": {"cc-by-nc-sa"},
+             f"{start}-NonCommercial-NoDerivatives 4.0 International License": {"cc-by-nc-nd"},
+             gpl: {"gpl"}, gpl.replace("GNU", "GNU Affero"): {"agpl"},
+             gpl.replace("GNU", "GNU Lesser").replace("program", "library"): {"lgpl"},
+             granted: {"mit"}, granted.replace("deal in", "deal with"): {"ncsa"}, notice["isc"]: {"isc"},
+             notice["isc"].split(", provided")[0]: set(),
+             "To the extent possible under law, Ann Example has waived all copyright and related or neighboring rights "
+             "to Example Songs.": {"cc0"},
              apache: {"apache-2"}, apache.replace("Apache", "Educational Community"): set()}
     rows = licenses.license_spans(texts(spark, list(given))).collect()
     assert {r["id"]: {s["label"] for s in r["spans"]} for r in rows} == dict(enumerate(given.values()))
