@@ -12,32 +12,55 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
-from rankflow.llm.common import documents, number_in_groups
+from rankflow.llm.common import documents, number_in_groups, written
 
 # Bytes a stored document takes beside its text: its id.
 ID_BYTES = 8
 
 
-def _numeric(df: DataFrame, name: str) -> Column:
-    """The column as a number that keeps its order: numbers as they are, other types by their first 7 bytes."""
-    if isinstance(df.schema[name].dataType, NumericType):
-        return F.col(name).cast("double")
-    head = F.hex(F.substring(F.encode(F.col(name).cast("string"), "UTF-8"), 1, 7))
-    return F.conv(F.rpad(head, 14, "0"), 16, 10).cast("double")
+def _number(df: DataFrame, name: str) -> Column | None:
+    """The column as a number that keeps its order, NaN as null; none for text and other types."""
+    kind, x = df.schema[name].dataType, F.col(f"`{name}`")
+    if isinstance(kind, DateType):
+        x = F.unix_date(x)
+    elif isinstance(kind, (TimestampType, TimestampNTZType)):
+        x = F.unix_micros(x.cast("timestamp"))
+    elif not isinstance(kind, (NumericType, BooleanType)):
+        return None
+    x = x.cast("double")
+    return F.when(~F.isnan(x), x)
+
+
+def _text_cuts(value: Column, df: DataFrame, cells: int) -> list[str]:
+    """Values that part the rows of ``df`` into ``cells`` runs of about equal counts, in the order of whole texts."""
+    counts = df.select(value.alias("value")).where("value is not null").groupBy("value").agg(F.count("value").alias("n"))
+    ordered = written(counts.orderBy("value").withColumn("part", F.spark_partition_id()), "values")
+    # One row per sorted part, so one task can add them up.
+    parts = Window.orderBy("part")
+    starts = (ordered.groupBy("part").agg(F.sum("n").alias("rows"))
+              .select("part", (F.sum("rows").over(parts) - F.col("rows")).alias("start"),
+                      F.sum("rows").over(Window.partitionBy()).alias("total")))
+    up_to = F.col("start") + F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    found = (ordered.join(F.broadcast(starts), "part").withColumn("up_to", up_to)
+             .agg(*[F.min(F.when(F.col("up_to") * cells >= F.col("total") * i, F.col("value"))).alias(f"c{i}")
+                    for i in range(1, cells)]).first())
+    return sorted({cut for cut in found if cut is not None}, key=lambda cut: cut.encode())
 
 
 def _grid(df: DataFrame, dims: list[str], bits: int) -> list[Column]:
     """For each dimension, the cell 0 .. 2^bits - 1 of a row; nulls and NaN share cell 0."""
     cells = 1 << bits
     steps = F.array(*[F.lit(i / cells) for i in range(1, cells)])
-    known = {d: F.when(~F.isnan(_numeric(df, d)), _numeric(df, d)) for d in dims}
-    cuts = df.agg(*[F.percentile_approx(x, steps, 1000).alias(f"c{i}")
-                    for i, x in enumerate(known.values())]).first()
-    return [sum(((F.coalesce(x, F.lit(float("-inf"))) > F.lit(cut)).cast("int")
-                 for cut in sorted(set(cuts[i] or []))), F.lit(0))
-            for i, x in enumerate(known.values())]
+    numbers = {d: x for d in dims if (x := _number(df, d)) is not None}
+    cuts = df.agg(*[F.percentile_approx(x, steps, 1000) for x in numbers.values()]).first() if numbers else []
+    cuts = {d: sorted(set(found or [])) for d, found in zip(numbers, cuts, strict=True)}
+    values = numbers | {d: F.col(f"`{d}`").cast("string") for d in dims if d not in numbers}
+    for d in set(dims) - set(numbers):
+        cuts[d] = _text_cuts(values[d], df, cells)
+    return [sum((F.coalesce(values[d] > F.lit(cut), F.lit(False)).cast("int") for cut in cuts[d]), F.lit(0))
+            for d in dims]
 
 
 def hilbert_index(axes: Column, dims: int, bits: int) -> Column:

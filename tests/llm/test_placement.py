@@ -58,6 +58,25 @@ def test_shards_have_narrow_ranges_and_can_be_written(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 4096
 
 
+def test_dates_and_texts_with_a_long_common_beginning_are_spread(spark):
+    days = spark.range(2800).selectExpr(
+        "id", "date_add(date'2026-02-01', cast(id % 28 as int)) day", "timestamp_seconds(id % 28) at",
+        "id % 2 = 0 flag", "if(id % 7 = 0, null, concat('https://www.example.org/page-', char(97 + id % 26))) url")
+    for name, cells in (("day", 14), ("at", 14), ("flag", 2), ("url", 14)):
+        got = sharding.hilbert_shards(days, [name], ["id"], 7)
+        assert got.select("curve_index").distinct().count() >= cells
+        # With one dimension the curve keeps its order, nulls first.
+        ends = sharding.shard_ranges(got, [name]).orderBy("shard").collect()
+        known = [(r[f"min_{name}"], r[f"max_{name}"]) for r in ends if r[f"min_{name}"] is not None]
+        assert known[0][0] < known[-1][0] and known[0][1] < known[-1][1] or name == "flag"
+
+
+def test_text_cuts_part_rows_evenly(spark):
+    words = spark.range(1000).selectExpr("if(id < 500, 'same', concat('w', lpad(id, 4, '0'))) word")
+    assert sharding._text_cuts(F.col("word"), words.repartition(5), 4) == ["same", "w0749"]
+    assert sharding._text_cuts(F.col("word"), words.limit(0), 4) == []
+
+
 def test_pieces_restore_the_token_ids(docs):
     tokenizers = pytest.importorskip("tokenizers")
     folder = os.environ["TOKENIZER_DIR"]
