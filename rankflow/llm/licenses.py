@@ -129,8 +129,8 @@ def template_runs(spark: SparkSession, phrases: list[tuple[str, str]], notices:
     table = (spark.createDataFrame(rows, "template int, label string, phrase boolean, text string")
              .withColumn("w", words(F.col("text"))).where(F.size("w") >= RUN))
     plain = (table.withColumn("total", F.size("w") - (RUN - 1))
-             .select("template", "label", "phrase", "total", F.posexplode(F.slice(runs(F.col("w")), 1, F.col("total") + 1))
-                     .alias("at", "run_text")))
+             .select("template", "label", "phrase", "total",
+                     F.posexplode(F.slice(runs(F.col("w")), 1, F.col("total") + 1)).alias("at", "run_text")))
     needy = [label for label, _, needed in marks if needed]
     marked = spark.createDataFrame(marks, "of string, mark_text string, mark boolean")
     same_place = F.substring_index("run_text", " ", 2) == F.substring_index("mark_text", " ", 2)
@@ -183,7 +183,8 @@ def license_spans(docs: DataFrame, *, id_column: str = "doc_id", text_column: st
                    (F.max("some") & F.min("all")).alias("told")))
     span = F.struct(F.col("first").cast("bigint").alias("first_word"),
                     (F.col("last") + RUN - 1).cast("bigint").alias("last_word"), "label", "phrase", "share")
-    right = (F.col("template") >= 0) & F.col("told") & (F.col("share") >= F.when(F.col("phrase"), 1.0).otherwise(min_share))
+    enough = F.col("share") >= F.when(F.col("phrase"), 1.0).otherwise(min_share)
+    right = (F.col("template") >= 0) & F.col("told") & enough
     end_only = F.col("template") < 0
     return (copies.groupBy("id", "text_key")
             .agg(F.max(F.when(end_only, F.col("last"))).cast("bigint").alias("n_words"),

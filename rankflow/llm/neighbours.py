@@ -87,8 +87,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, *, bits: int = 256, su
     ``vectors`` has ``vec_id`` and ``embedding``. Rows without an id, unusable
     vectors and vectors of another than the most frequent dimension take no
     part. Ties go to the smaller id; repeated rows are candidates of their
-    own, but of the query rows with one id only the least vector asks. ``sureness`` is the error bound in standard deviations: more finds
-    more and computes more.
+    own, but of the query rows with one id only the least vector asks.
+    ``sureness`` is the error bound in standard deviations: more finds more and
+    computes more.
     """
     x = (vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"),
                         F.col("embedding").cast("array<double>").alias("x"), is_query.alias("is_query"))

@@ -35,7 +35,8 @@ def _number(df: DataFrame, name: str) -> Column | None:
 
 def _text_cuts(value: Column, df: DataFrame, cells: int) -> list[str]:
     """Values that part the rows of ``df`` into ``cells`` runs of about equal counts, in the order of whole texts."""
-    counts = df.select(value.alias("value")).where("value is not null").groupBy("value").agg(F.count("value").alias("n"))
+    known = df.select(value.alias("value")).where("value is not null")
+    counts = known.groupBy("value").agg(F.count("value").alias("n"))
     ordered = written(counts.orderBy("value").withColumn("part", F.spark_partition_id()), "values")
     # One row per sorted part, so one task can add them up.
     parts = Window.orderBy("part")
