@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+from urllib.parse import urlparse
+
+from pyspark.sql import functions as F
 
 from rankflow.session import new_work_dir
 from rankflow.sources.edge_text import parse_edge_lines, read_edge_text, write_edge_text
 from rankflow.sources.rank_text import read_rank_text, read_total_text, total_frame, write_rank_text, write_total_text
 from rankflow.sources.spec_text import parse_spec_lines
-from rankflow.sources.state_text import parse_state_lines, read_state_text, write_state_text
+from rankflow.sources.state_text import parse_state_lines, read_state_text, write_round_text, write_state_text
 from rankflow.operators.generate import chain_edges
 
 T0 = dt.datetime(2026, 10, 2, 1, 0, 0)
@@ -119,3 +123,15 @@ def test_one_large_spec_is_spread_over_partitions(spark):
              .agg(F.count(F.lit(1)).alias("n")).collect()]
     assert sum(sizes) == 200 * 200
     assert len(sizes) == 8 and max(sizes) <= 2 * (200 * 200) / 8
+
+
+def test_round_text_is_compressed(spark):
+    path = f"{new_work_dir(spark, 'test-text')}/round"
+    targets = F.transform(F.sequence(F.lit(1), F.lit(50)), lambda i: F.pmod(F.xxhash64("id", i), F.lit(10 ** 6)))
+    lists = spark.range(1000).select("id", targets.alias("neighbors"))
+    ranks = lists.select("id", F.lit(0.001).alias("rank"))
+    write_round_text(lists, ranks, path)
+    lines = spark.read.text(path)
+    assert read_state_text(spark, path)[0].exceptAll(lists.join(ranks, "id")).isEmpty()
+    stored = sum(os.path.getsize(urlparse(f).path) for f in lines.inputFiles())
+    assert stored < lines.agg(F.sum(F.length("value"))).first()[0] * 0.6
