@@ -40,6 +40,13 @@ def test_edge_line_rules(spark):
     assert not set(got) & set(reasons)
 
 
+def test_an_edge_line_is_split_once(spark, capsys):
+    path = f"{new_work_dir(spark, 'text-test')}/edges"
+    write_edge_text(spark.createDataFrame([(1, 2)], "src BIGINT, dst BIGINT"), path)
+    read_edge_text(spark, path).explain()
+    assert capsys.readouterr().out.count("split(") == 1
+
+
 def test_redelivered_file_counts_once_with_first_landing(spark):
     rows = [("f.csv", 1, T1, "1,2"), ("f.csv", 1, T0, "1,2"), ("f.csv", 1, T0, "1,2"), ("g.csv", 1, T0, "x")]
     lines = spark.createDataFrame(rows, "file_name STRING, line_no BIGINT, landed_at TIMESTAMP, line STRING")
