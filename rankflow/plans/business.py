@@ -14,6 +14,8 @@ to leave 0 unused.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ from rankflow.sources.tables import read_table
 LOW_QUANTITY = 10
 # Line numbers of an order that are linked in one task.
 LINES_PER_BLOCK = 10_000
+# Order lines for each task that joins them or looks for distinct trades; it holds them in memory.
+LINES_PER_TASK = 1_000_000
 
 
 def parts_graph(lineitem: DataFrame, max_quantity: float = LOW_QUANTITY,
@@ -57,15 +61,19 @@ def parts_graph(lineitem: DataFrame, max_quantity: float = LOW_QUANTITY,
 
 
 def trade_graph(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
-    """Distinct edges customer ``2c + 1`` -> supplier ``2s + 2`` over orders and their lines."""
+    """Distinct edges customer ``2c + 1`` -> supplier ``2s + 2`` over orders and their lines.
+
+    The number of tasks grows with the number of lines, so that none holds more than its share of them.
+    """
+    partitions = max(default_partitions(lineitem.sparkSession), math.ceil(lineitem.count() / LINES_PER_TASK))
     o = orders.select("o_orderkey", "o_custkey").where(
         F.col("o_orderkey").isNotNull() & F.col("o_custkey").isNotNull())
     li = lineitem.select("l_orderkey", "l_suppkey").where(
-        F.col("l_orderkey").isNotNull() & F.col("l_suppkey").isNotNull())
+        F.col("l_orderkey").isNotNull() & F.col("l_suppkey").isNotNull()).repartition(partitions, "l_orderkey")
     return (o.join(li, o.o_orderkey == li.l_orderkey)
             .select((2 * F.col("o_custkey") + 1).cast("bigint").alias("src"),
                     (2 * F.col("l_suppkey") + 2).cast("bigint").alias("dst"))
-            .distinct())
+            .repartition(partitions, "src", "dst").distinct())
 
 
 def _rank_derived(edges: DataFrame, rounds: int, label: str) -> DataFrame:

@@ -7,7 +7,8 @@ from collections import Counter
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rankflow.plans.business import parts_graph
+from rankflow.plans import business
+from rankflow.plans.business import parts_graph, trade_graph
 
 SCHEMA = "l_orderkey BIGINT, l_partkey BIGINT, l_suppkey BIGINT, l_linenumber INT, l_quantity DOUBLE"
 
@@ -34,3 +35,13 @@ def test_hot_order_split_over_partitions(spark):
     for partitions in (1, 3, 8, 64):
         got = Counter(tuple(r) for r in parts_graph(lineitem, partitions=partitions).collect())
         assert got == expected, partitions
+
+
+def test_trade_graph_takes_more_tasks_for_more_lines(spark, monkeypatch):
+    monkeypatch.setattr(business, "LINES_PER_TASK", 5)
+    orders = spark.createDataFrame([(o, o % 7) for o in range(50)] + [(None, 1), (51, None)],
+                                   "o_orderkey BIGINT, o_custkey BIGINT")
+    lines = [(o, o % 3) for o in range(60)] * 2 + [(None, 1), (4, None)]
+    edges = trade_graph(orders, spark.createDataFrame(lines, "l_orderkey BIGINT, l_suppkey BIGINT"))
+    assert edges.rdd.getNumPartitions() == 25
+    assert sorted(map(tuple, edges.collect())) == sorted({(2 * (o % 7) + 1, 2 * (o % 3) + 2) for o in range(50)})
