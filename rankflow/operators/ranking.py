@@ -68,7 +68,7 @@ from rankflow.session import (
 
 VERTEX_DDL = "id BIGINT, out_degree BIGINT, link_degree BIGINT, dangle_frac DOUBLE, has_in BOOLEAN"
 EDGE_DDL = "src BIGINT, dst BIGINT, mult BIGINT"
-RANK_DDL = VERTEX_DDL + ", rank DOUBLE, previous DOUBLE"
+RANK_DDL = VERTEX_DDL + ", rank DOUBLE"
 
 
 @dataclass(frozen=True)
@@ -119,6 +119,8 @@ class RankResult:
     # Per round: the sum of all ranks' absolute changes, and the folder of its rank table.
     changes: list[float] = field(default_factory=list)
     round_paths: list[str] = field(default_factory=list)
+    # With ``keep_rounds``: the ranks at the start and after every round, bucketed by ``id`` alike.
+    round_ranks: list[DataFrame] = field(default_factory=list)
 
 
 # Edges per bucket aimed at when the bucket count is derived from the input:
@@ -251,7 +253,7 @@ def _build_edges(spark: SparkSession, e: DataFrame, to_sink, vertices: DataFrame
     if hot_sources > 0:
         hot = (linked.join(F.broadcast(hot_ids), linked.src == hot_ids.hot_id, "left_semi")
                .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult")))
-        hot.write.mode("error").parquet(f"{graph_dir}/hot_edges")
+        hot.write.mode("error").parquet(f"{graph_dir}/hot_edges", compression="zstd")
     hot_edges = _hot_edges(spark, graph_dir, hot_sources)
 
     write_small_text(spark, manifest_path, json.dumps({
@@ -399,6 +401,7 @@ def iterate(
     schema = RANK_DDL
     if seeds is not None:
         ranks, schema = ranks.withColumn("jump", F.col("rank")), f"{RANK_DDL}, jump DOUBLE"
+    first = ranks
     options = [variant.damping, variant.teleport_all, variant.share_scale, seeds is not None]
     done = _completed_rounds(spark, progress_path, mark)
     for r in done.values():
@@ -436,7 +439,8 @@ def iterate(
                     F.coalesce(F.max(moved), F.lit(0.0)).alias("largest"),
                 )
                 round_dir = f"{graph.work_dir}/rounds/round-{i:05d}-{uuid.uuid4().hex[:8]}"
-                ranks = write_bucketed(nxt, round_dir, "id", graph.buckets, f"round_{i}")
+                # The round before has these ranks in its own table.
+                ranks = write_bucketed(nxt.drop("previous"), round_dir, "id", graph.buckets, f"round_{i}")
                 total, mass = float(obs.get["total"]), float(obs.get["mass"])
                 largest = float(obs.get["largest"])
                 trace.append((i, total))
@@ -447,7 +451,10 @@ def iterate(
                                    "largest": largest, "variant": options, "start": mark})
     finally:
         bookkeeper.close()
-    return RankResult(ranks=ranks, trace=trace, rounds_run=len(trace), changes=changes, round_paths=paths)
+    kept = [first, *(open_bucketed(spark, path, schema, "id", graph.buckets, f"round_{i}")
+                     for i, path in enumerate(paths, 1))] if keep_rounds else []
+    return RankResult(ranks=ranks, trace=trace, rounds_run=len(trace), changes=changes, round_paths=paths,
+                      round_ranks=kept)
 
 
 class _Bookkeeper:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import logging
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -236,10 +237,12 @@ def rank_changes(spark: SparkSession, data_dir: str, rounds: int = 10) -> DataFr
     """``iteration, id, change``: how far each page's standard rank moved in every round."""
     if rounds < 1:
         raise ValueError("need rounds >= 1")
-    paths = rank_links(spark, data_dir, STANDARD, rounds, keep_rounds=True).round_paths
-    tables = [spark.read.parquet(path).select(F.lit(i).alias("iteration"), "id",
-                                              (F.col("rank") - F.col("previous")).alias("change"))
-              for i, path in enumerate(paths, 1)]
+    ranks = rank_links(spark, data_dir, STANDARD, rounds, keep_rounds=True).round_ranks
+    # All rounds have the same buckets, so each pair of rounds is joined where it lies.
+    tables = [after.select("id", "rank").join(before.select("id", F.col("rank").alias("previous")).hint("shuffle_hash"),
+                                              "id")
+              .select(F.lit(i).alias("iteration"), "id", (F.col("rank") - F.col("previous")).alias("change"))
+              for i, (before, after) in enumerate(pairwise(ranks), 1)]
     return reduce(DataFrame.unionByName, tables)
 
 

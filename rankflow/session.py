@@ -89,7 +89,7 @@ def write_bucketed(df: DataFrame, path: str, key: str, num_buckets: int, label:
     name = _table_name(label)
     (df.write.mode("error").format("parquet")
        .bucketBy(num_buckets, key)
-       .option("path", path).saveAsTable(name))
+       .option("path", path).option("compression", "zstd").saveAsTable(name))
     return _opened(df.sparkSession, name)
 
 

@@ -204,3 +204,15 @@ def test_buckets_grow_when_links_per_bucket_would_be_too_many(spark, monkeypatch
     grown = rank_edges(e, 4, STANDARD, work_dir=work)
     assert ranking.prepare_graph(e, work_dir=work).buckets == 17
     assert ranks_of(grown) == pytest.approx(plain, rel=1e-12)
+
+
+def test_a_round_is_written_without_the_ranks_of_the_round_before(spark):
+    e, work = edges_df(spark, IRREGULAR), new_work_dir(spark, "narrow-test")
+    iterate(prepare_graph(e, work_dir=work), 2, STANDARD)
+    # This run reopens the rounds of the one before.
+    kept = iterate(prepare_graph(e, work_dir=work), 3, STANDARD, keep_rounds=True)
+    for path in kept.round_paths:
+        assert [c for c in spark.read.parquet(path).columns if c in ("rank", "previous")] == ["rank"]
+    totals = [r.agg(F.sum("rank")).first()[0] for r in kept.round_ranks]
+    assert totals == pytest.approx([1.0] * 4)
+    assert {r["id"]: r["rank"] for r in kept.round_ranks[3].collect()} == ranks_of(kept)
